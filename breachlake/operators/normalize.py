@@ -16,6 +16,8 @@ Scale notes:
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -408,3 +410,48 @@ def build_in_memory(flat: DataFrame) -> Model:
             "brecha_usuario_tipo_dato": exposure,
         }
     )
+
+
+# --- reference SQL ---------------------------------------------------------------------------
+# The same model stated in plain SQL (DuckDB dialect) over a view ``sabana``; tests compare the
+# Spark builders with it. Each constant below is the model's common table expressions followed
+# by one final query.
+
+LENIENT_MODEL_SQL = (Path(__file__).with_name("lenient_model.sql")).read_text(encoding="utf-8")
+
+LENIENT_LOAD_COUNTS_SQL = LENIENT_MODEL_SQL + """
+SELECT 'sector_economico' AS tabla, count(*)::BIGINT AS registros FROM sector_economico
+UNION ALL SELECT 'pais', count(*) FROM pais
+UNION ALL SELECT 'vector_ataque', count(*) FROM vector_ataque
+UNION ALL SELECT 'severidad_incidente', count(*) FROM severidad_incidente
+UNION ALL SELECT 'categoria_sensibilidad', count(*) FROM categoria_sensibilidad
+UNION ALL SELECT 'tipo_dato_expuesto', count(*) FROM tipo_dato_expuesto
+UNION ALL SELECT 'organizacion', count(*) FROM organizacion
+UNION ALL SELECT 'brecha_seguridad', count(*) FROM brecha_seguridad
+UNION ALL SELECT 'usuario', count(*) FROM usuario
+UNION ALL SELECT 'brecha_usuario_tipo_dato', count(*) FROM brecha_usuario_tipo_dato
+"""
+
+SECTOR_CATALOGUE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM sector_economico"
+COUNTRY_CATALOGUE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM pais"
+ATTACK_VECTOR_CATALOGUE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM vector_ataque"
+SEVERITY_CATALOGUE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM severidad_incidente"
+SENSITIVITY_CATALOGUE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM categoria_sensibilidad"
+DATA_TYPE_CATALOGUE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM tipo_dato_expuesto"
+ORGANIZATION_TABLE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM organizacion"
+BREACH_TABLE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM brecha_seguridad"
+USER_TABLE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM usuario"
+EXPOSURE_TABLE_SQL = LENIENT_MODEL_SQL + "SELECT * FROM brecha_usuario_tipo_dato"
+
+LENIENT_DROP_REPORT_SQL = LENIENT_MODEL_SQL + """
+SELECT 'sin_clave' AS motivo, count(*)::BIGINT AS filas FROM sabana
+  WHERE nombre_organizacion IS NULL OR codigo_brecha IS NULL OR codigo_usuario IS NULL OR tipo_dato_expuesto IS NULL
+UNION ALL SELECT 'sin_entidad', COALESCE(sum(lineas) FILTER (WHERE NOT kept), 0)::BIGINT FROM exposure_resolved
+UNION ALL SELECT 'repetida', COALESCE(sum(lineas - 1) FILTER (WHERE kept), 0)::BIGINT FROM exposure_resolved
+UNION ALL SELECT 'cargada', count(*)::BIGINT FROM brecha_usuario_tipo_dato
+"""
+
+USER_SURROGATE_KEYS_SQL = """
+SELECT codigo_usuario, CAST(row_number() OVER (ORDER BY codigo_usuario) AS BIGINT) AS id_usuario
+FROM (SELECT DISTINCT codigo_usuario FROM sabana WHERE codigo_usuario IS NOT NULL)
+"""

@@ -304,3 +304,101 @@ def model_not_null(model: Model) -> DataFrame:
         )
         out = rows if out is None else out.unionByName(rows)
     return out
+
+
+# --- reference SQL ---------------------------------------------------------------------------
+# The checks stated in plain SQL (DuckDB dialect) over a view ``sabana``, or over the lenient
+# model's common table expressions; tests compare the Spark checks with them.
+
+_NULLS = " UNION ALL ".join(f"SELECT '{c}' AS columna, count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulos FROM sabana" for c in FLAT_COLUMNS)
+CHECK_NOT_NULL_SQL = _NULLS
+
+CHECK_MAX_LENGTH_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS columna, {w}::INTEGER AS ancho, count(*) FILTER (WHERE length({c}) > {w})::BIGINT AS excedidos FROM sabana"
+    for c, w in MAX_LENGTHS.items()
+)
+
+_INT = "'-?[0-9]+'"
+_DEC = "'-?[0-9]+(\\.[0-9]+)?'"
+_DATE = "'[0-9]{4}-[0-9]{2}-[0-9]{2}'"
+CAST_FAILURES_SQL = " UNION ALL ".join(
+    [f"SELECT '{c}' AS columna, count(*) FILTER (WHERE {c} IS NOT NULL AND NOT (regexp_full_match({c}, {_INT}) AND TRY_CAST({c} AS INTEGER) IS NOT NULL))::BIGINT AS fallos FROM sabana" for c in INTEGER_COLUMNS]
+    + [f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND NOT (regexp_full_match({c}, {_DEC}) AND TRY_CAST({c} AS DECIMAL(15,2)) IS NOT NULL))::BIGINT FROM sabana" for c in DECIMAL_COLUMNS]
+    + [f"SELECT '{c}', count(*) FILTER (WHERE {c} IS NOT NULL AND NOT (regexp_full_match({c}, {_DATE}) AND TRY_CAST({c} AS DATE) IS NOT NULL))::BIGINT FROM sabana" for c in DATE_COLUMNS]
+)
+
+CHECK_LABEL_DOMAIN_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS columna,
+       (SELECT string_agg(v, ', ' ORDER BY v) FROM (SELECT DISTINCT {c} AS v FROM sabana
+         WHERE {c} IS NOT NULL AND {c} NOT IN ('Baja', 'Media', 'Alta', 'Critica', 'Crítica'))) AS etiquetas"""
+    for c in ("severidad_incidente", "categoria_sensibilidad_dato")
+)
+
+CHECK_PRIMARY_KEY_SQL = """
+SELECT codigo_brecha, codigo_usuario, tipo_dato_expuesto, count(*)::BIGINT AS filas FROM sabana
+WHERE codigo_brecha IS NOT NULL AND codigo_usuario IS NOT NULL AND tipo_dato_expuesto IS NOT NULL
+GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+CHECK_UNIQUE_SQL = """
+SELECT 'pseudonimo_usuario' AS restriccion, pseudonimo_usuario AS valor, count(DISTINCT codigo_usuario)::BIGINT AS codigos
+FROM sabana WHERE codigo_usuario IS NOT NULL AND pseudonimo_usuario IS NOT NULL GROUP BY 2 HAVING count(DISTINCT codigo_usuario) > 1
+UNION ALL
+SELECT 'email_hash_usuario', lower(email_hash_usuario), count(DISTINCT codigo_usuario)::BIGINT
+FROM sabana WHERE codigo_usuario IS NOT NULL AND email_hash_usuario IS NOT NULL GROUP BY 2 HAVING count(DISTINCT codigo_usuario) > 1
+"""
+
+CHECK_EMAIL_HASH_SQL = """
+SELECT archivo, linea, email_hash_usuario FROM sabana
+WHERE email_hash_usuario IS NOT NULL AND NOT regexp_full_match(email_hash_usuario, '[0-9a-f]{32}')
+"""
+
+_LEVEL = "CASE severidad_incidente WHEN 'Baja' THEN 1 WHEN 'Media' THEN 2 WHEN 'Alta' THEN 3 WHEN 'Critica' THEN 4 WHEN 'Crítica' THEN 4 END"
+CONFLICTING_ATTRIBUTES_SQL = f"""
+SELECT 'organizacion' AS entidad, nombre_organizacion AS clave, count(*)::BIGINT AS variantes FROM
+  (SELECT DISTINCT nombre_organizacion, sector_organizacion, pais_organizacion, tamano_empleados_organizacion
+   FROM sabana WHERE nombre_organizacion IS NOT NULL) GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'brecha', codigo_brecha, count(*)::BIGINT FROM
+  (SELECT DISTINCT codigo_brecha, nombre_organizacion, fecha_ocurrencia, fecha_deteccion, vector_ataque, {_LEVEL},
+          registros_afectados_total, costo_estimado_total
+   FROM sabana WHERE codigo_brecha IS NOT NULL) GROUP BY 2 HAVING count(*) > 1
+UNION ALL
+SELECT 'usuario', codigo_usuario, count(*)::BIGINT FROM
+  (SELECT DISTINCT codigo_usuario, pseudonimo_usuario, lower(email_hash_usuario), pais_residencia_usuario,
+          nombre_organizacion, fecha_registro_usuario
+   FROM sabana WHERE codigo_usuario IS NOT NULL) GROUP BY 2 HAVING count(*) > 1
+"""
+
+
+def _model_sql(select: str) -> str:
+    from breachlake.operators.normalize import LENIENT_MODEL_SQL
+
+    return LENIENT_MODEL_SQL + select
+
+
+CHECK_NOTIFICATION_ORDER_SQL = _model_sql("""
+SELECT count(*) FILTER (WHERE e.fecha_notificacion_usuario < b.fecha_deteccion_brecha)::BIGINT AS notificaciones_antes_de_deteccion
+FROM brecha_usuario_tipo_dato e JOIN brecha_seguridad b ON b.id_brecha_seguridad = e.id_brecha_seguridad
+""")
+
+CHECK_SAME_ORGANIZATION_SQL = _model_sql("""
+SELECT count(*) FILTER (WHERE u.id_organizacion <> b.id_organizacion)::BIGINT AS filas_con_organizacion_distinta
+FROM brecha_usuario_tipo_dato e JOIN usuario u ON u.id_usuario = e.id_usuario
+JOIN brecha_seguridad b ON b.id_brecha_seguridad = e.id_brecha_seguridad
+""")
+
+CHECK_BREACH_HAS_EXPOSURE_SQL = _model_sql("""
+SELECT count(*)::BIGINT AS brechas_sin_exposicion FROM brecha_seguridad b
+WHERE NOT EXISTS (SELECT 1 FROM brecha_usuario_tipo_dato e WHERE e.id_brecha_seguridad = b.id_brecha_seguridad)
+""")
+
+CHECK_USER_HAS_EXPOSURE_SQL = _model_sql("""
+SELECT count(*)::BIGINT AS usuarios_sin_exposicion FROM usuario u
+WHERE NOT EXISTS (SELECT 1 FROM brecha_usuario_tipo_dato e WHERE e.id_usuario = u.id_usuario)
+""")
+
+CHECK_DETECTION_ORDER_SQL = _model_sql("""
+SELECT codigo_brecha, fecha_ocurrencia_brecha, fecha_deteccion_brecha FROM brecha_seguridad
+WHERE fecha_deteccion_brecha < fecha_ocurrencia_brecha
+""")

@@ -29,11 +29,17 @@ _VERSION_RE = re.compile(r"^v(\d{6})$")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), required for jobs."""
+    """The shared folder jobs keep checkpoints and stored tables in.
+
+    This is the cluster's ``spark.checkpoint.dir``. Where a session has none, a folder inside the
+    session's warehouse directory (``spark.sql.warehouse.dir``, shared storage on a cluster) is
+    set as the checkpoint folder.
+    """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints and tables")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_breachlake_checkpoints"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
