@@ -1,8 +1,9 @@
 """Per-column statistics of the model tables, refreshed after every load or layout change.
 
-One aggregation per table gives the exact row and NULL counts and a HyperLogLog++ distinct
-estimate (2% relative standard deviation, exact for 0 or 1 distinct values), so the cost is
-one scan of each table whatever its size.
+One aggregation per table gives the exact row and NULL counts and a HyperLogLog sketch
+estimate of distinct values (Apache DataSketches, ``lgConfigK`` 14: about 0.8% relative standard
+error, exact for small counts), so the cost is one scan of each table whatever its size, and the
+sketches merge map-side.
 """
 
 from __future__ import annotations
@@ -12,7 +13,17 @@ from pyspark.sql import functions as F
 
 from breachlake.schema import TABLES, Model
 
-RELATIVE_SD = 0.02
+SKETCH_LG_K = 14
+
+
+def _sketchable(df: DataFrame, c: str) -> F.Column:
+    """The sketch takes int, bigint, string or binary input; other types go in as text."""
+    kind = df.schema[c].dataType.simpleString()
+    if kind in ("int", "bigint", "string", "binary"):
+        return F.col(c)
+    if kind in ("smallint", "tinyint"):
+        return F.col(c).cast("int")
+    return F.col(c).cast("string")
 
 
 def table_statistics(model: Model, tables=TABLES) -> DataFrame:
@@ -23,7 +34,8 @@ def table_statistics(model: Model, tables=TABLES) -> DataFrame:
         aggs = [F.count(F.lit(1)).alias("_rows")]
         for c in spec.columns:
             aggs.append(F.count_if(F.col(c).isNull()).alias(f"n_{c}"))
-            aggs.append(F.approx_count_distinct(c, RELATIVE_SD).alias(f"d_{c}"))
+            sketch = F.hll_sketch_agg(_sketchable(df, c), SKETCH_LG_K)
+            aggs.append(F.hll_sketch_estimate(sketch).alias(f"d_{c}"))
         row = df.agg(*aggs)
         per_column = F.explode(
             F.array(

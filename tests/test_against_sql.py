@@ -96,3 +96,19 @@ def test_slowest_detections_and_sample(spark, data_dir):
         jobs.exposure_details(spark, src).select("codigo_brecha", "codigo_usuario").orderBy("codigo_brecha", "codigo_usuario").limit(20).collect()
     )
     assert keys == [tuple(r) for r in first]
+
+
+def test_statistics_are_exact_for_counts_and_close_for_distinct_values(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    model = jobs.published_model(spark, src)
+    stats = jobs.model_statistics(spark, src).collect()
+    assert len(stats) == sum(len(model[name].columns) for name in model.tables)
+    for row in stats:
+        table = model[row["tabla"]]
+        exact = table.select(row["columna"]).distinct().count()
+        assert row["filas"] == table.count()
+        assert row["nulos"] == 0
+        if exact <= 1:
+            assert row["distintos"] == exact
+        else:
+            assert abs(row["distintos"] - exact) <= 0.05 * exact
