@@ -18,6 +18,7 @@ referenced by the new version's manifest instead of being copied.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -73,13 +74,9 @@ def _run_gates(checks: list[tuple[str, str, DataFrame]], sample: int = 10) -> No
 def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
     """Refuses an extract that no model may be built from; strict mode refuses any fault.
 
-    Unknown labels are checked first and on their own, so their error lists every one of them.
+    All gates run as one job; unknown labels come first in the report and are listed in full.
     """
-    labels = Q.check_label_domain(flat).where(F.col("etiquetas").isNotNull()).collect()
-    if labels:
-        listed = "; ".join(f"{r['columna']}: {r['etiquetas']}" for r in labels)
-        raise LoadRejected("check_label_domain", f"unknown labels {listed}")
-    checks = []
+    checks = [("check_label_domain", "unknown labels", Q.check_label_domain(flat).where(F.col("etiquetas").isNotNull()))]
     if mode == "strict":
         checks += [
             ("missing_keys", "lines without organisation, breach or user", Q.missing_keys(flat)),
@@ -171,43 +168,63 @@ def load_model(
     def old(name: str):
         return base[name] if base is not None else None
 
-    sector = put("sector_economico", N.dim_sector(flat, old("sector_economico")))
-    country = put("pais", N.dim_country(flat, old("pais")))
-    vector = put("vector_ataque", N.dim_attack_vector(flat, old("vector_ataque")))
-    severity = put("severidad_incidente", N.dim_severity(flat, old("severidad_incidente")))
-    sensitivity = put("categoria_sensibilidad", N.dim_sensitivity(flat, old("categoria_sensibilidad")))
-    data_type = put("tipo_dato_expuesto", N.dim_data_type(flat, sensitivity, old("tipo_dato_expuesto")))
-    organization = put("organizacion", N.entity_organization(flat, sector, country, old("organizacion")))
-    breach = put("brecha_seguridad", N.entity_breach(flat, organization, vector, severity, old("brecha_seguridad")))
-    user = put("usuario", N.entity_user(flat, organization, country, old("usuario")))
+    # Tables of one level depend only on earlier levels, so their jobs run concurrently.
+    sector, country, vector, severity, sensitivity = _in_parallel(
+        lambda: put("sector_economico", N.dim_sector(flat, old("sector_economico"))),
+        lambda: put("pais", N.dim_country(flat, old("pais"))),
+        lambda: put("vector_ataque", N.dim_attack_vector(flat, old("vector_ataque"))),
+        lambda: put("severidad_incidente", N.dim_severity(flat, old("severidad_incidente"))),
+        lambda: put("categoria_sensibilidad", N.dim_sensitivity(flat, old("categoria_sensibilidad"))),
+    )
+    data_type, organization = _in_parallel(
+        lambda: put("tipo_dato_expuesto", N.dim_data_type(flat, sensitivity, old("tipo_dato_expuesto"))),
+        lambda: put("organizacion", N.entity_organization(flat, sector, country, old("organizacion"))),
+    )
+    breach, user = _in_parallel(
+        lambda: put("brecha_seguridad", N.entity_breach(flat, organization, vector, severity, old("brecha_seguridad"))),
+        lambda: put("usuario", N.entity_user(flat, organization, country, old("usuario"))),
+    )
 
     resolved = N.resolve_exposures(N.exposure_groups(flat), breach, user, data_type, organization).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
-        _gate(
-            resolved.where(F.col("_kept") & (F.col("_bad_dates") > 0)).select(*N.EXPOSURE_KEY, "_bad_dates"),
-            "bridge_lenient",
-            "kept line with a missing or unparsable notification date",
-        )
         rows = resolved.where("_kept").select(*EXPOSURE.columns)
         if base is not None:
             rows = N.append_new_keys(base.exposure, rows, list(EXPOSURE.primary_key))
-        drops = None if append else writer.write_side("drops", N.lenient_drop_report(flat, resolved))
-        put("brecha_usuario_tipo_dato", rows, sort_by=EXPOSURE_ORDER)
+        _, drops, _ = _in_parallel(
+            lambda: _gate(
+                resolved.where(F.col("_kept") & (F.col("_bad_dates") > 0)).select(*N.EXPOSURE_KEY, "_bad_dates"),
+                "bridge_lenient",
+                "kept line with a missing or unparsable notification date",
+            ),
+            lambda: None if append else writer.write_side("drops", N.lenient_drop_report(flat, resolved)),
+            lambda: put("brecha_usuario_tipo_dato", rows, sort_by=EXPOSURE_ORDER),
+        )
     finally:
         resolved.unpersist()
 
     model = writer.model()
     if mode == "strict":
         _strict_bridge_gates(flat, model)
-    model_gates(model)
-    statistics = writer.write_side("statistics", table_statistics(model))
-    counts = writer.write_side("counts", row_counts(model))
+    # Statistics and counts are stored in the uncommitted version while the gates run; only a
+    # passing run reaches the commit.
+    _, statistics, counts = _in_parallel(
+        lambda: model_gates(model),
+        lambda: writer.write_side("statistics", table_statistics(model)),
+        lambda: writer.write_side("counts", row_counts(model)),
+    )
     version = writer.commit()
     return LoadOutcome(version, model, counts, drops, statistics)
 
 
+def _in_parallel(*tasks):
+    """Runs independent Spark jobs from driver threads; the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        return [f.result() for f in futures]
+
+
 def lenient_load(store: ModelStore, flat: DataFrame) -> LoadOutcome:
     """Loads an extract with the lenient rules: repeats collapse, unresolvable lines are dropped."""
     return load_model(store, flat, "lenient")
