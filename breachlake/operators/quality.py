@@ -402,3 +402,48 @@ CHECK_DETECTION_ORDER_SQL = _model_sql("""
 SELECT codigo_brecha, fecha_ocurrencia_brecha, fecha_deteccion_brecha FROM brecha_seguridad
 WHERE fecha_deteccion_brecha < fecha_ocurrencia_brecha
 """)
+
+CHECK_FOREIGN_KEY_SQL = _model_sql("""
+SELECT 'tipo_dato_expuesto.id_categoria_sensibilidad' AS restriccion, count(*)::BIGINT AS huerfanos FROM tipo_dato_expuesto c
+  WHERE NOT EXISTS (SELECT 1 FROM categoria_sensibilidad p WHERE p.id_categoria_sensibilidad = c.id_categoria_sensibilidad)
+UNION ALL SELECT 'organizacion.id_sector_economico', count(*) FROM organizacion c
+  WHERE NOT EXISTS (SELECT 1 FROM sector_economico p WHERE p.id_sector_economico = c.id_sector_economico)
+UNION ALL SELECT 'organizacion.id_pais_organizacion', count(*) FROM organizacion c
+  WHERE NOT EXISTS (SELECT 1 FROM pais p WHERE p.id_pais = c.id_pais_organizacion)
+UNION ALL SELECT 'brecha_seguridad.id_organizacion', count(*) FROM brecha_seguridad c
+  WHERE NOT EXISTS (SELECT 1 FROM organizacion p WHERE p.id_organizacion = c.id_organizacion)
+UNION ALL SELECT 'brecha_seguridad.id_vector_ataque', count(*) FROM brecha_seguridad c
+  WHERE NOT EXISTS (SELECT 1 FROM vector_ataque p WHERE p.id_vector_ataque = c.id_vector_ataque)
+UNION ALL SELECT 'brecha_seguridad.id_severidad_incidente', count(*) FROM brecha_seguridad c
+  WHERE NOT EXISTS (SELECT 1 FROM severidad_incidente p WHERE p.id_severidad_incidente = c.id_severidad_incidente)
+UNION ALL SELECT 'usuario.id_pais_residencia_usuario', count(*) FROM usuario c
+  WHERE NOT EXISTS (SELECT 1 FROM pais p WHERE p.id_pais = c.id_pais_residencia_usuario)
+UNION ALL SELECT 'usuario.id_organizacion', count(*) FROM usuario c
+  WHERE NOT EXISTS (SELECT 1 FROM organizacion p WHERE p.id_organizacion = c.id_organizacion)
+UNION ALL SELECT 'brecha_usuario_tipo_dato.id_tipo_dato_expuesto', count(*) FROM brecha_usuario_tipo_dato c
+  WHERE NOT EXISTS (SELECT 1 FROM tipo_dato_expuesto p WHERE p.id_tipo_dato_expuesto = c.id_tipo_dato_expuesto)
+""")
+
+CHECK_COMPOSITE_FOREIGN_KEY_SQL = _model_sql("""
+SELECT 'brecha' AS restriccion, count(*)::BIGINT AS huerfanos FROM brecha_usuario_tipo_dato e
+  WHERE NOT EXISTS (SELECT 1 FROM brecha_seguridad b WHERE b.id_brecha_seguridad = e.id_brecha_seguridad
+                    AND b.id_organizacion = e.id_organizacion)
+UNION ALL SELECT 'usuario', count(*) FROM brecha_usuario_tipo_dato e
+  WHERE NOT EXISTS (SELECT 1 FROM usuario u WHERE u.id_usuario = e.id_usuario AND u.id_organizacion = e.id_organizacion)
+""")
+
+CHECK_LEVEL_RANGE_SQL = _model_sql("""
+SELECT 'severidad_incidente' AS tabla, id_severidad_incidente AS id, nivel_severidad_incidente AS nivel FROM severidad_incidente
+  WHERE nivel_severidad_incidente IS NULL OR nivel_severidad_incidente NOT BETWEEN 1 AND 4
+UNION ALL SELECT 'categoria_sensibilidad', id_categoria_sensibilidad, nivel_categoria_sensibilidad FROM categoria_sensibilidad
+  WHERE nivel_categoria_sensibilidad IS NULL OR nivel_categoria_sensibilidad NOT BETWEEN 1 AND 4
+""")
+
+CHECK_MEASURE_BOUNDS_SQL = _model_sql("""
+SELECT 'organizacion' AS tabla, nombre_organizacion AS clave, 'tamano_empleado_organizacion' AS columna,
+       CAST(tamano_empleado_organizacion AS VARCHAR) AS valor FROM organizacion WHERE tamano_empleado_organizacion <= 0
+UNION ALL SELECT 'brecha_seguridad', codigo_brecha, 'registros_afectados_total_brecha', CAST(registros_afectados_total_brecha AS VARCHAR)
+  FROM brecha_seguridad WHERE registros_afectados_total_brecha < 0
+UNION ALL SELECT 'brecha_seguridad', codigo_brecha, 'costo_estimado_total_brecha', CAST(costo_estimado_total_brecha AS VARCHAR)
+  FROM brecha_seguridad WHERE costo_estimado_total_brecha < 0
+""")

@@ -509,3 +509,10 @@ JOIN pais pr ON pr.id_pais = u.id_pais_residencia_usuario
 JOIN tipo_dato_expuesto t ON t.id_tipo_dato_expuesto = e.id_tipo_dato_expuesto
 JOIN categoria_sensibilidad c ON c.id_categoria_sensibilidad = t.id_categoria_sensibilidad
 """
+
+REQUEST_MATCH_CI_AI_SQL = LENIENT_MODEL_SQL + """
+SELECT r.id_solicitud, r.codigo_usuario, u.codigo_usuario AS codigo_encontrado
+FROM solicitudes_acceso r
+JOIN usuario u ON lower(strip_accents(r.codigo_usuario)) = lower(strip_accents(u.codigo_usuario))
+WHERE r.codigo_usuario IS NOT NULL AND r.codigo_usuario <> ''
+"""

@@ -48,6 +48,11 @@ CASES = [
     (jobs.audit_organization_mismatch, Q.CHECK_SAME_ORGANIZATION_SQL),
     (jobs.audit_breaches_without_exposure, Q.CHECK_BREACH_HAS_EXPOSURE_SQL),
     (jobs.audit_users_without_exposure, Q.CHECK_USER_HAS_EXPOSURE_SQL),
+    (jobs.model_orphan_references, Q.CHECK_FOREIGN_KEY_SQL),
+    (jobs.model_orphan_pairs, Q.CHECK_COMPOSITE_FOREIGN_KEY_SQL),
+    (jobs.model_levels_out_of_range, Q.CHECK_LEVEL_RANGE_SQL),
+    (jobs.model_measures_out_of_bounds, Q.CHECK_MEASURE_BOUNDS_SQL),
+    (jobs.request_matches_ignoring_case_and_accents, R.REQUEST_MATCH_CI_AI_SQL),
 ]
 
 
