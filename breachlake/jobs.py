@@ -269,6 +269,11 @@ audit_breaches_without_exposure = _on_model(Q.check_breach_has_exposure)
 audit_users_without_exposure = _on_model(Q.check_user_has_exposure)
 
 
+def audit_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines of the staged extract and rows of each stored table, for a load audit."""
+    return Q.check_row_counts(published_model(spark, source_dir), flat_extract(spark, source_dir))
+
+
 # --- reports --------------------------------------------------------------------------------
 
 

@@ -288,6 +288,27 @@ def check_user_has_exposure(model: Model) -> DataFrame:
     return lonely.agg(F.count(F.lit(1)).alias("usuarios_sin_exposicion"))
 
 
+def check_row_counts(model: Model, flat: DataFrame | None = None, expected: dict[str, int] | None = None) -> DataFrame:
+    """Audit: rows per model table next to an expected count (NULL when none is given).
+
+    With the staged extract, a first row ``sabana`` gives its line count.
+    """
+    expected = expected or {}
+    rows = []
+    if flat is not None:
+        rows.append(("sabana", flat))
+    rows += [(spec.name, model[spec.name]) for spec in TABLES]
+    out = None
+    for name, df in rows:
+        row = df.agg(F.count(F.lit(1)).alias("registros")).select(
+            F.lit(name).alias("tabla"),
+            "registros",
+            F.lit(expected.get(name)).cast("int").alias("esperado"),
+        )
+        out = row if out is None else out.unionByName(row)
+    return out
+
+
 def duplicate_keys(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
     """Values of ``cols`` held by more than one row (primary and unique keys)."""
     return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("filas")).where("filas > 1")
@@ -447,3 +468,17 @@ UNION ALL SELECT 'brecha_seguridad', codigo_brecha, 'registros_afectados_total_b
 UNION ALL SELECT 'brecha_seguridad', codigo_brecha, 'costo_estimado_total_brecha', CAST(costo_estimado_total_brecha AS VARCHAR)
   FROM brecha_seguridad WHERE costo_estimado_total_brecha < 0
 """)
+
+CHECK_ROW_COUNTS_SQL = _model_sql("""
+SELECT 'sabana' AS tabla, count(*)::BIGINT AS registros, CAST(NULL AS INTEGER) AS esperado FROM sabana
+UNION ALL SELECT 'sector_economico', count(*), NULL FROM sector_economico
+UNION ALL SELECT 'pais', count(*), NULL FROM pais
+UNION ALL SELECT 'vector_ataque', count(*), NULL FROM vector_ataque
+UNION ALL SELECT 'severidad_incidente', count(*), NULL FROM severidad_incidente
+UNION ALL SELECT 'categoria_sensibilidad', count(*), NULL FROM categoria_sensibilidad
+UNION ALL SELECT 'tipo_dato_expuesto', count(*), NULL FROM tipo_dato_expuesto
+UNION ALL SELECT 'organizacion', count(*), NULL FROM organizacion
+UNION ALL SELECT 'brecha_seguridad', count(*), NULL FROM brecha_seguridad
+UNION ALL SELECT 'usuario', count(*), NULL FROM usuario
+UNION ALL SELECT 'brecha_usuario_tipo_dato', count(*), NULL FROM brecha_usuario_tipo_dato
+""")

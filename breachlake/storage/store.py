@@ -36,7 +36,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     set as the checkpoint folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is stable across sessions; Spark's own checkpoint directory adds a
+    # per-application subfolder, so it is only the fallback.
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         root = f"{warehouse}/_breachlake_checkpoints"

@@ -49,6 +49,7 @@ CASES = [
     (jobs.audit_breaches_without_exposure, Q.CHECK_BREACH_HAS_EXPOSURE_SQL),
     (jobs.audit_users_without_exposure, Q.CHECK_USER_HAS_EXPOSURE_SQL),
     (jobs.model_orphan_references, Q.CHECK_FOREIGN_KEY_SQL),
+    (jobs.audit_row_counts, Q.CHECK_ROW_COUNTS_SQL),
     (jobs.model_orphan_pairs, Q.CHECK_COMPOSITE_FOREIGN_KEY_SQL),
     (jobs.model_levels_out_of_range, Q.CHECK_LEVEL_RANGE_SQL),
     (jobs.model_measures_out_of_bounds, Q.CHECK_MEASURE_BOUNDS_SQL),
