@@ -238,6 +238,7 @@ def _on_flat(check):
         return check(flat_extract(spark, source_dir))
 
     job.__doc__ = check.__doc__
+    job.__name__ = check.__name__
     return job
 
 
@@ -246,6 +247,7 @@ def _on_model(check):
         return check(published_model(spark, source_dir))
 
     job.__doc__ = check.__doc__
+    job.__name__ = check.__name__
     return job
 
 
@@ -306,6 +308,8 @@ exposure_details = _on_model(R.exposure_detail)
 breach_details = _on_model(R.breach_detail)
 breaches_per_user = _on_model(R.breaches_per_user_list)
 rebuilt_flat_extract = _on_model(R.rebuild_flat)
+organization_exposure_volume = _on_model(R.exposure_volume_by_organization)
+sector_detection_delay = _on_model(R.detection_delay_by_sector_year)
 
 
 def breach_metrics_report(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:
@@ -347,6 +351,7 @@ def _layout_job(writer):
         return writer(store.read().exposure, folder)
 
     job.__doc__ = writer.__doc__
+    job.__name__ = writer.__name__
     return job
 
 

@@ -307,6 +307,51 @@ def breaches_per_user_list(model: Model) -> DataFrame:
     return model.user.select("id_usuario", "codigo_usuario").join(lists, "id_usuario", "left").select("codigo_usuario", "brechas")
 
 
+def exposure_volume_by_organization(model: Model) -> DataFrame:
+    """Per organisation: breaches with exposures, distinct affected users, and exposures per
+    sensitivity level (``exposiciones_nivel_1`` to ``_4``), to rank organisations by exposure.
+
+    The exposure rows are aggregated by organisation id with partial aggregation, so a large
+    organisation combines map-side; distinct counts are exact.
+    """
+    levels = F.broadcast(_type_levels(model).select("id_tipo_dato_expuesto", "nivel_categoria_sensibilidad"))
+    per_org = (
+        model.exposure.join(levels, "id_tipo_dato_expuesto")
+        .groupBy("id_organizacion")
+        .agg(
+            F.count_distinct("id_brecha_seguridad").cast("bigint").alias("brechas"),
+            F.count_distinct("id_usuario").cast("bigint").alias("usuarios_afectados"),
+            *[
+                F.count_if(F.col("nivel_categoria_sensibilidad") == lv).cast("bigint").alias(f"exposiciones_nivel_{lv}")
+                for lv in (1, 2, 3, 4)
+            ],
+        )
+    )
+    return model.organization.select("id_organizacion", "nombre_organizacion").join(per_org, "id_organizacion").drop(
+        "id_organizacion"
+    )
+
+
+def detection_delay_by_sector_year(model: Model) -> DataFrame:
+    """Per economic sector and detection year: breaches, mean days to detection, and the
+    approximate median and 90th percentile (bounded-memory quantile sketches, 1% accuracy)."""
+    days = days_between("fecha_ocurrencia_brecha", "fecha_deteccion_brecha")
+    sector_of = model.organization.select("id_organizacion", "id_sector_economico").join(
+        F.broadcast(model.sector), "id_sector_economico"
+    )
+    return (
+        model.breach.select("id_organizacion", F.year("fecha_deteccion_brecha").alias("anio_deteccion"), days.alias("_d"))
+        .join(sector_of, "id_organizacion")
+        .groupBy("nombre_sector_economico", "anio_deteccion")
+        .agg(
+            F.count(F.lit(1)).alias("brechas"),
+            F.avg("_d").alias("dias_promedio"),
+            F.percentile_approx("_d", 0.5, 100).alias("dias_mediana"),
+            F.percentile_approx("_d", 0.9, 100).alias("dias_p90"),
+        )
+    )
+
+
 REBUILT_FLAT_TYPES = {
     "tamano_empleados_organizacion": "int",
     "fecha_ocurrencia": "date",
@@ -516,3 +561,17 @@ FROM solicitudes_acceso r
 JOIN usuario u ON lower(strip_accents(r.codigo_usuario)) = lower(strip_accents(u.codigo_usuario))
 WHERE r.codigo_usuario IS NOT NULL AND r.codigo_usuario <> ''
 """
+
+EXPOSURE_VOLUME_BY_ORGANIZATION_SQL = LENIENT_MODEL_SQL + """
+SELECT o.nombre_organizacion, count(DISTINCT e.id_brecha_seguridad)::BIGINT AS brechas,
+       count(DISTINCT e.id_usuario)::BIGINT AS usuarios_afectados,
+       count(*) FILTER (WHERE c.nivel_categoria_sensibilidad = 1)::BIGINT AS exposiciones_nivel_1,
+       count(*) FILTER (WHERE c.nivel_categoria_sensibilidad = 2)::BIGINT AS exposiciones_nivel_2,
+       count(*) FILTER (WHERE c.nivel_categoria_sensibilidad = 3)::BIGINT AS exposiciones_nivel_3,
+       count(*) FILTER (WHERE c.nivel_categoria_sensibilidad = 4)::BIGINT AS exposiciones_nivel_4
+FROM brecha_usuario_tipo_dato e
+JOIN organizacion o ON o.id_organizacion = e.id_organizacion
+JOIN tipo_dato_expuesto t ON t.id_tipo_dato_expuesto = e.id_tipo_dato_expuesto
+JOIN categoria_sensibilidad c ON c.id_categoria_sensibilidad = t.id_categoria_sensibilidad
+GROUP BY o.nombre_organizacion
+"""

@@ -50,6 +50,7 @@ CASES = [
     (jobs.audit_users_without_exposure, Q.CHECK_USER_HAS_EXPOSURE_SQL),
     (jobs.model_orphan_references, Q.CHECK_FOREIGN_KEY_SQL),
     (jobs.audit_row_counts, Q.CHECK_ROW_COUNTS_SQL),
+    (jobs.organization_exposure_volume, R.EXPOSURE_VOLUME_BY_ORGANIZATION_SQL),
     (jobs.model_orphan_pairs, Q.CHECK_COMPOSITE_FOREIGN_KEY_SQL),
     (jobs.model_levels_out_of_range, Q.CHECK_LEVEL_RANGE_SQL),
     (jobs.model_measures_out_of_bounds, Q.CHECK_MEASURE_BOUNDS_SQL),
@@ -118,3 +119,20 @@ def test_statistics_are_exact_for_counts_and_close_for_distinct_values(spark, da
             assert row["distintos"] == exact
         else:
             assert abs(row["distintos"] - exact) <= 0.05 * exact
+
+
+def test_detection_delay_matches_a_brute_force_computation(spark, data_dir):
+    src = f"{data_dir}/sf0.01"
+    rows = jobs.sector_detection_delay(spark, src).collect()
+    detail = jobs.breach_details(spark, src).collect()
+    groups = {}
+    for r in detail:
+        groups.setdefault((r["nombre_sector_economico"], r["fecha_deteccion_brecha"].year), []).append(r["dias_hasta_deteccion"])
+    assert len(rows) == len(groups)
+    for r in rows:
+        values = sorted(groups[(r["nombre_sector_economico"], r["anio_deteccion"])])
+        assert r["brechas"] == len(values)
+        assert abs(r["dias_promedio"] - sum(values) / len(values)) < 1e-9
+        assert values[0] <= r["dias_mediana"] <= r["dias_p90"] <= values[-1]
+        below = sum(1 for v in values if v <= r["dias_mediana"])
+        assert below >= len(values) * 0.5 - 1
