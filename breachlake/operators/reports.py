@@ -85,10 +85,27 @@ def critical_breaches(model: Model, as_of: _dt.date | str | None = None) -> Data
     )
 
 
-def _describe_exposures(exposure: DataFrame, model: Model) -> DataFrame:
+POINT_LOOKUP_IDS = 1000
+
+
+def breaches_of(model: Model, exposure: DataFrame, limit: int = POINT_LOOKUP_IDS) -> DataFrame:
+    """The stored breaches that a small set of exposure rows (one user's) refers to.
+
+    Breaches are stored in id order, so a filter on a short literal id list lets Parquet skip
+    every row group that cannot hold them. At most ``limit`` + 1 ids reach the driver; with more,
+    the full table is returned and the caller's join does the work.
+    """
+    ids = [r[0] for r in exposure.select("id_brecha_seguridad").distinct().limit(limit + 1).collect()]
+    if len(ids) <= limit:
+        return model.breach.where(F.col("id_brecha_seguridad").isin(ids))
+    return model.breach
+
+
+def _describe_exposures(exposure: DataFrame, model: Model, breach: DataFrame | None = None) -> DataFrame:
     """Exposure rows with breach code, organisation name, data type and sensitivity names."""
+    breach = breach if breach is not None else model.breach
     return (
-        exposure.join(model.breach.select("id_brecha_seguridad", "codigo_brecha", "fecha_deteccion_brecha"), "id_brecha_seguridad")
+        exposure.join(breach.select("id_brecha_seguridad", "codigo_brecha", "fecha_deteccion_brecha"), "id_brecha_seguridad")
         .join(model.organization.select("id_organizacion", "nombre_organizacion"), "id_organizacion")
         .join(F.broadcast(_type_levels(model)), "id_tipo_dato_expuesto")
     )
@@ -115,13 +132,14 @@ def user_history(model: Model, code: str | None) -> DataFrame:
     """One user's exposures: breach, data type, sensitivity, organisation and notification date.
 
     The code is matched exactly. It is resolved to the user id first, so the exposure scan gets
-    a literal filter and a copy clustered by user skips the files that cannot hold it. An
-    unknown or NULL code gives zero rows (``user_lookup_status`` says why).
+    a literal filter and a copy clustered by user skips the files that cannot hold it; the
+    breach table is then read for that user's breach ids only. An unknown or NULL code gives
+    zero rows (``user_lookup_status`` says why).
     """
     uid = user_id(model, code)
     exposure = model.exposure.where(F.col("id_usuario") == F.lit(uid if uid is not None else -1).cast("bigint"))
     return (
-        _describe_exposures(exposure, model)
+        _describe_exposures(exposure, model, breaches_of(model, exposure))
         .select(*HISTORY_COLUMNS)
         .orderBy("fecha_notificacion_usuario", "codigo_brecha", "nombre_tipo_dato_expuesto")
     )
@@ -210,22 +228,20 @@ EXPOSURE_DETAIL_COLUMNS = [
 ]
 
 
-def exposure_detail(model: Model, users: DataFrame | None = None) -> DataFrame:
+def exposure_detail(model: Model, users: DataFrame | None = None, breach: DataFrame | None = None) -> DataFrame:
     """One readable row per exposure (the ``v_exposicion_detalle`` view)."""
     users = users if users is not None else model.user
     exposure = model.exposure.join(users.select("id_usuario", "codigo_usuario", "pseudonimo_usuario"), "id_usuario")
-    return _describe_exposures(exposure, model).select(*EXPOSURE_DETAIL_COLUMNS)
+    return _describe_exposures(exposure, model, breach).select(*EXPOSURE_DETAIL_COLUMNS)
 
 
 def user_exposure_detail(model: Model, code: str | None) -> DataFrame:
     """The exposure view restricted to one user code, compared exactly."""
-    uid = user_id(model, code)
-    users = model.user.where(F.col("id_usuario") == F.lit(uid if uid is not None else -1).cast("bigint"))
-    exposure_rows = model.with_table(
-        "brecha_usuario_tipo_dato",
-        model.exposure.where(F.col("id_usuario") == F.lit(uid if uid is not None else -1).cast("bigint")),
-    )
-    return exposure_detail(exposure_rows, users)
+    found = user_id(model, code)
+    uid = F.lit(found if found is not None else -1).cast("bigint")
+    users = model.user.where(F.col("id_usuario") == uid)
+    exposure = model.exposure.where(F.col("id_usuario") == uid)
+    return exposure_detail(model.with_table("brecha_usuario_tipo_dato", exposure), users, breaches_of(model, exposure))
 
 
 BREACH_DETAIL_COLUMNS = [
