@@ -81,3 +81,25 @@ def test_csv_export_round_trip_keeps_order_and_quotes(spark, scratch):
     assert [tuple(r) for r in back.collect()] == [tuple(r) for r in report.collect()]
     text = spark.read.text(f"{scratch}/export-test").collect()
     assert any('"Org 0, ""q"""' in r["value"] for r in text)
+
+
+def test_extract_lines_round_trip_through_csv_text(spark, data_dir):
+    from breachlake import jobs
+
+    flat = jobs.flat_extract(spark, f"{data_dir}/sf0.01")
+    quoted = F.to_csv(F.struct(*[F.col(c) for c in FLAT_COLUMNS]), {"quote": '"', "escape": '"', "quoteAll": "false"})
+    lines = flat.select("archivo", (F.col("linea") + 1).alias("linea"), quoted.alias("texto"))
+    parsed = parse_delivery_lines(lines).select(*FLAT_COLUMNS, (F.col("linea") - 1).alias("linea"), "archivo")
+    original = flat.select(*FLAT_COLUMNS, "linea", "archivo").na.replace("", None)
+    assert parsed.exceptAll(original).count() == 0
+    assert original.exceptAll(parsed).count() == 0
+
+
+def test_dedup_by_key_on_the_extract_keeps_real_lines(spark, data_dir):
+    from breachlake import jobs
+
+    src = f"{data_dir}/sf0.01"
+    flat = jobs.flat_extract(spark, src).where(F.col("codigo_usuario").isNotNull())
+    kept = jobs.one_line_per_user(spark, src)
+    assert kept.count() == flat.select("codigo_usuario").distinct().count()
+    assert kept.exceptAll(flat).count() == 0
