@@ -104,7 +104,7 @@ def strict_refresh_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     and the rejection (gate and sample) is logged on the driver.
     """
     store = fresh_store(spark, "strict")
-    _start_from(store, shared_model_store(spark, source_dir))
+    start_from_published(store, shared_model_store(spark, source_dir))
     before = store.current_version()
     try:
         outcome = P.strict_full_refresh(store, flat_extract(spark, source_dir))
@@ -132,14 +132,14 @@ def append_delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appends the later delivery to a copy of the published model; counts after the append."""
     base = shared_model_store(spark, source_dir)
     store = fresh_store(spark, "append")
-    _start_from(store, base)
+    start_from_published(store, base)
     lines = delivery_lines(spark, source_dir)
     _require_headers(lines)
     P.append_delivery(store, parse_delivery_lines(lines))
     return P.version_counts(store)
 
 
-def _start_from(store: ModelStore, base: ModelStore) -> None:
+def start_from_published(store: ModelStore, base: ModelStore) -> None:
     """Makes the base's current version the first version of ``store`` without copying data."""
     version = base.current_version()
     writer = store.new_version()

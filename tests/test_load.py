@@ -141,7 +141,7 @@ def test_stream_delivery_equals_batch_append(spark, data_dir, scratch):
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(landing))
         fs.rename(part, jvm.org.apache.hadoop.fs.Path(f"{landing}/{name}"))
     store = jobs.fresh_store(spark, "stream")
-    jobs._start_from(store, jobs.shared_model_store(spark, src))
+    jobs.start_from_published(store, jobs.shared_model_store(spark, src))
     checkpoint = f"{scratch}/stream-ckpt-{uuid.uuid4().hex[:6]}"
     load_delivery_stream(spark, store, landing, checkpoint)
     streamed = _counts(P.row_counts(store.read()))
