@@ -8,7 +8,8 @@
   only their folders (dynamic partition pruning).
 
 Bucketed copies are registered as tables of the session catalogue over the given folder; the
-rows are hash-partitioned by the bucket column first, so each bucket is one file per task.
+rows are hash-partitioned by the bucket column first, so each bucket is one file per task. Each
+copy's column statistics are refreshed and stored beside it.
 """
 
 from __future__ import annotations
@@ -17,7 +18,13 @@ import re
 
 from pyspark.sql import DataFrame
 
-from breachlake.schema import EXPOSURE, conform
+from breachlake.operators.statistics import table_statistics
+from breachlake.schema import EXPOSURE, Model, conform
+
+
+def _refresh_statistics(copy: DataFrame, folder: str) -> None:
+    """Stores the copy's column statistics beside it (``_statistics``, ignored by table scans)."""
+    table_statistics(Model({EXPOSURE.name: copy}), [EXPOSURE]).write.mode("error").parquet(f"{folder}/_statistics")
 
 
 def _table_name(folder: str, prefix: str) -> str:
@@ -42,7 +49,9 @@ def _bucketed(exposure: DataFrame, folder: str, prefix: str, bucket_col: str, so
         .mode("error")
         .saveAsTable(name)
     )
-    return spark.table(name)
+    copy = spark.table(name)
+    _refresh_statistics(copy, folder)
+    return copy
 
 
 def layout_by_breach(exposure: DataFrame, folder: str, buckets: int | None = None) -> DataFrame:
@@ -71,4 +80,6 @@ def layout_by_data_type(exposure: DataFrame, folder: str) -> DataFrame:
         .parquet(folder)
     )
     spark = exposure.sparkSession
-    return spark.read.schema(EXPOSURE.schema).parquet(folder).select(*EXPOSURE.columns)
+    copy = spark.read.schema(EXPOSURE.schema).parquet(folder).select(*EXPOSURE.columns)
+    _refresh_statistics(copy, folder)
+    return copy
