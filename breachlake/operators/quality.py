@@ -67,10 +67,13 @@ def cast_failures(flat: DataFrame) -> DataFrame:
     return agg.select(_rows([(c, F.col(c)) for c, _ in parsers], "columna", "fallos", "bigint")).select("_r.*")
 
 
+LABEL_COLUMNS = ["severidad_incidente", "categoria_sensibilidad_dato"]
+
+
 def check_label_domain(flat: DataFrame) -> DataFrame:
     """Per label column: the distinct unknown labels, sorted and joined by ', ', or NULL."""
     known = list(LEVEL_LABELS)
-    cols = ["severidad_incidente", "categoria_sensibilidad_dato"]
+    cols = LABEL_COLUMNS
 
     def unknown(c: str) -> F.Column:
         return F.array_sort(F.collect_set(F.when(~F.col(c).isin(known), F.col(c))))
@@ -80,6 +83,64 @@ def check_label_domain(flat: DataFrame) -> DataFrame:
     return agg.select(_rows(pairs, "columna", "etiquetas", "string")).select("_r.*")
 
 
+def extract_profile(flat: DataFrame) -> DataFrame:
+    """One aggregation pass over the extract for the load's row-level gates.
+
+    Gives, in a single row: the sorted unknown labels of both label columns (``lbl_<col>``), the
+    parse failures of every typed column (``cast_<col>``), the width overruns of every declared
+    column (``len_<col>``) and the hashes that are not 32 hex digits once lower-cased
+    (``bad_hashes``). The checks that report these separately read the same columns; the load
+    reads them once.
+    """
+    known = list(LEVEL_LABELS)
+    parsers = (
+        [(c, parse_integer) for c in INTEGER_COLUMNS]
+        + [(c, parse_decimal) for c in DECIMAL_COLUMNS]
+        + [(c, parse_date) for c in DATE_COLUMNS]
+    )
+    h = F.col("email_hash_usuario")
+    return flat.agg(
+        *[F.array_sort(F.collect_set(F.when(~F.col(c).isin(known), F.col(c)))).alias(f"lbl_{c}") for c in LABEL_COLUMNS],
+        *[F.count_if(F.col(c).isNotNull() & p(c).isNull()).alias(f"cast_{c}") for c, p in parsers],
+        *[F.count_if(F.char_length(c) > w).alias(f"len_{c}") for c, w in MAX_LENGTHS.items()],
+        F.count_if(h.isNotNull() & ~is_valid_hash(F.lower(h))).alias("bad_hashes"),
+    )
+
+
+def profile_violations(profile: DataFrame) -> DataFrame:
+    """Every failed counter of an extract profile as a row (``gate``, ``columna``, ``detalle``).
+
+    ``gate`` is ``labels``, ``cast``, ``len`` or ``hash``. All rows come from one projection of
+    the profile, so gates that filter it by ``gate`` share one aggregation (exchange reuse)
+    instead of each pruning it into a separate scan.
+    """
+    entries = [
+        F.struct(
+            F.lit("labels").alias("gate"),
+            F.lit(c).alias("columna"),
+            F.when(F.size(f"lbl_{c}") > 0, F.array_join(f"lbl_{c}", ", ")).alias("detalle"),
+        )
+        for c in LABEL_COLUMNS
+    ]
+    for prefix in ("cast_", "len_"):
+        for c in [c for c in profile.columns if c.startswith(prefix)]:
+            entries.append(
+                F.struct(
+                    F.lit(prefix[:-1]).alias("gate"),
+                    F.lit(c[len(prefix):]).alias("columna"),
+                    F.when(F.col(c) > 0, F.col(c).cast("string")).alias("detalle"),
+                )
+            )
+    entries.append(
+        F.struct(
+            F.lit("hash").alias("gate"),
+            F.lit("email_hash_usuario").alias("columna"),
+            F.when(F.col("bad_hashes") > 0, F.col("bad_hashes").cast("string")).alias("detalle"),
+        )
+    )
+    return profile.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*").where(F.col("detalle").isNotNull())
+
+
 def check_primary_key(flat: DataFrame) -> DataFrame:
     """Exposure keys (breach, user, data type) that more than one line carries."""
     keys = ["codigo_brecha", "codigo_usuario", "tipo_dato_expuesto"]

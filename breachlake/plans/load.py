@@ -75,8 +75,15 @@ def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
     """Refuses an extract that no model may be built from; strict mode refuses any fault.
 
     All gates run as one job; unknown labels come first in the report and are listed in full.
+    Labels, parse failures, widths and hashes come from one aggregation pass over the extract,
+    shared by their gates through exchange reuse.
     """
-    checks = [("check_label_domain", "unknown labels", Q.check_label_domain(flat).where(F.col("etiquetas").isNotNull()))]
+    found = Q.profile_violations(Q.extract_profile(flat))
+
+    def profile_gate(gate: str) -> DataFrame:
+        return found.where(F.col("gate") == gate).select("columna", "detalle")
+
+    checks = [("check_label_domain", "unknown labels", profile_gate("labels"))]
     if mode == "strict":
         checks += [
             ("missing_keys", "lines without organisation, breach or user", Q.missing_keys(flat)),
@@ -85,9 +92,9 @@ def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
             ("conflicting_attributes", "key with conflicting attributes", Q.conflicting_attributes(flat)),
         ]
     checks += [
-        ("cast_failures", "values that do not parse", Q.cast_failures(flat).where("fallos > 0")),
-        ("check_max_length", "values over their width", Q.check_max_length(flat).where("excedidos > 0")),
-        ("check_email_hash", "hash not 32 hex digits", Q.lowered_hash_failures(flat)),
+        ("cast_failures", "values that do not parse", profile_gate("cast")),
+        ("check_max_length", "values over their width", profile_gate("len")),
+        ("check_email_hash", "hashes not 32 hex digits", profile_gate("hash")),
         ("check_unique", "pseudonym or hash claimed by two user codes", Q.check_unique(flat)),
         ("dim_data_type", "data type with two sensitivity levels", Q.data_type_conflicts(flat)),
     ]
