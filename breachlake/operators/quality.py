@@ -237,14 +237,18 @@ def data_type_conflicts(flat: DataFrame) -> DataFrame:
 # --- checks on the model --------------------------------------------------------------------
 
 
-def check_foreign_key(model: Model) -> DataFrame:
-    """Orphans of the nine single-column foreign keys; a NULL reference is an orphan."""
+def check_foreign_key(model: Model, children: Model | None = None) -> DataFrame:
+    """Orphans of the nine single-column foreign keys; a NULL reference is an orphan.
+
+    With ``children`` (the rows an append adds), only those rows are checked, against the
+    whole model's parents.
+    """
     out = None
     for spec in TABLES:
         for fk in spec.foreign_keys:
             if len(fk.columns) != 1:
                 continue
-            child = model[spec.name]
+            child = (children or model)[spec.name]
             parent = model[fk.parent].select(F.col(fk.parent_columns[0]).alias(fk.columns[0]))
             orphans = child.select(fk.columns[0]).join(parent.distinct(), fk.columns[0], "left_anti")
             row = orphans.agg(F.count(F.lit(1)).alias("huerfanos")).select(
@@ -254,9 +258,12 @@ def check_foreign_key(model: Model) -> DataFrame:
     return out
 
 
-def check_composite_foreign_key(model: Model) -> DataFrame:
-    """Exposure rows whose (breach, organisation) or (user, organisation) pair is not stored."""
-    exposure = model.exposure
+def check_composite_foreign_key(model: Model, children: Model | None = None) -> DataFrame:
+    """Exposure rows whose (breach, organisation) or (user, organisation) pair is not stored.
+
+    With ``children``, only the exposures an append adds are checked.
+    """
+    exposure = (children or model).exposure
     rows = []
     for name, table, id_col in (("brecha", model.breach, "id_brecha_seguridad"), ("usuario", model.user, "id_usuario")):
         pairs = table.select(id_col, "id_organizacion")
@@ -370,9 +377,17 @@ def check_row_counts(model: Model, flat: DataFrame | None = None, expected: dict
     return out
 
 
-def duplicate_keys(df: DataFrame, cols: tuple[str, ...]) -> DataFrame:
-    """Values of ``cols`` held by more than one row (primary and unique keys)."""
-    return df.groupBy(*cols).agg(F.count(F.lit(1)).alias("filas")).where("filas > 1")
+def duplicate_keys(df: DataFrame, cols: tuple[str, ...], touching: DataFrame | None = None) -> DataFrame:
+    """Values of ``cols`` held by more than one row (primary and unique keys).
+
+    With ``touching`` (rows an append adds), only values those rows hold are counted: the
+    stored rows are semi-joined to the added values first, so an append checks its keys
+    without regrouping the whole table.
+    """
+    keys = df.select(*cols)
+    if touching is not None:
+        keys = keys.join(touching.select(*cols).distinct(), list(cols), "left_semi")
+    return keys.groupBy(*cols).agg(F.count(F.lit(1)).alias("filas")).where("filas > 1")
 
 
 def model_not_null(model: Model) -> DataFrame:

@@ -101,23 +101,34 @@ def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
     _run_gates(checks)
 
 
-def model_gates(model: Model) -> None:
-    """Every declared constraint of the ten tables, on the stored rows, as one job."""
+def model_gates(model: Model, added: Model | None = None) -> None:
+    """Every declared constraint of the ten tables, on the stored rows, as one job.
+
+    With ``added`` (the rows an append writes), row-level constraints are checked on those rows
+    only and keys and references on those rows against the whole model, so the cost of an
+    append follows the size of the delivery rather than of the stored model.
+    """
+    rows = added or model
     checks = []
     for spec in TABLES:
         if spec.catalogue:
             oversized = model[spec.name].agg(F.count(F.lit(1)).alias("filas")).where(F.col("filas") > CATALOGUE_LIMIT)
             checks.append(("catalogue_size", f"{spec.name} has more rows than its ids allow", oversized))
+        touching = added[spec.name] if added is not None else None
         for cols in (spec.primary_key,) + spec.unique:
-            checks.append(("check_unique", f"{spec.name}{cols} repeats", Q.duplicate_keys(model[spec.name], cols)))
+            checks.append(("check_unique", f"{spec.name}{cols} repeats", Q.duplicate_keys(model[spec.name], cols, touching)))
     checks += [
-        ("check_not_null", "NULL in a NOT NULL column", Q.model_not_null(model).where("nulos > 0")),
-        ("check_foreign_key", "orphan references", Q.check_foreign_key(model).where("huerfanos > 0")),
-        ("check_composite_foreign_key", "orphan pairs", Q.check_composite_foreign_key(model).where("huerfanos > 0")),
-        ("check_level_range", "level outside 1 to 4", Q.check_level_range(model)),
-        ("check_measure_bounds", "measure out of bounds", Q.check_measure_bounds(model)),
-        ("check_detection_order", "detected before occurring", Q.check_detection_order(model)),
-        ("check_email_hash", "stored hash not 32 lower-case hex digits", Q.check_stored_hash(model)),
+        ("check_not_null", "NULL in a NOT NULL column", Q.model_not_null(rows).where("nulos > 0")),
+        ("check_foreign_key", "orphan references", Q.check_foreign_key(model, added).where("huerfanos > 0")),
+        (
+            "check_composite_foreign_key",
+            "orphan pairs",
+            Q.check_composite_foreign_key(model, added).where("huerfanos > 0"),
+        ),
+        ("check_level_range", "level outside 1 to 4", Q.check_level_range(rows)),
+        ("check_measure_bounds", "measure out of bounds", Q.check_measure_bounds(rows)),
+        ("check_detection_order", "detected before occurring", Q.check_detection_order(rows)),
+        ("check_email_hash", "stored hash not 32 lower-case hex digits", Q.check_stored_hash(rows)),
     ]
     _run_gates(checks)
 
@@ -216,8 +227,9 @@ def load_model(
         _strict_bridge_gates(flat, model)
     # Statistics and counts are stored in the uncommitted version while the gates run; only a
     # passing run reaches the commit.
+    added = writer.added_model() if base is not None else None
     _, statistics, counts = _in_parallel(
-        lambda: model_gates(model),
+        lambda: model_gates(model, added),
         lambda: writer.write_side("statistics", table_statistics(model)),
         lambda: writer.write_side("counts", row_counts(model)),
     )

@@ -186,6 +186,11 @@ class VersionWriter:
     def model(self) -> Model:
         return Model({n: self.store.read_table_path(n, p) for n, p in self.locations.items()})
 
+    def added_model(self) -> Model:
+        """Only the rows this version writes (its own folders), without earlier versions'."""
+        own = {n: [p for p in paths if p.startswith(self.path + "/")] for n, paths in self.locations.items()}
+        return Model({n: self.store.read_table_path(n, p) for n, p in own.items() if p})
+
     def commit(self) -> int:
         missing = [n for n in TABLE_NAMES if n not in self.locations]
         if missing:

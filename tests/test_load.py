@@ -149,3 +149,13 @@ def test_stream_delivery_equals_batch_append(spark, data_dir, scratch):
     load_delivery_stream(spark, store, landing, checkpoint)
     assert store.current_version() == version
     assert streamed == _counts(jobs.append_delivery_counts(spark, src))
+
+
+def test_append_rejects_a_new_user_reusing_a_stored_pseudonym(spark, scratch):
+    store = _store(spark, scratch)
+    P.lenient_load(store, flat_rows(spark, [user(1), user(2)]))
+    version = store.current_version()
+    with pytest.raises(LoadRejected, match="check_unique"):
+        P.append_delivery(store, flat_rows(spark, [user(3, pseudonimo_usuario="user_1")]))
+    assert store.current_version() == version
+    assert store.read().user.count() == 2
