@@ -147,6 +147,10 @@ def start_from_published(store: ModelStore, base: ModelStore) -> None:
         writer.reuse(name, paths)
     model = writer.model()
     writer.write_side("counts", P.row_counts(model))
+    for side in ("sketches", "statistics"):
+        path = f"{base.version_path(version)}/_{side}"
+        if base.has(path):
+            writer.write_side(side, store.spark.read.parquet(path))
     writer.commit()
 
 

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from breachlake.errors import LoadRejected
 from breachlake.operators import normalize as N
 from breachlake.operators import quality as Q
-from breachlake.operators.statistics import table_statistics
+from breachlake.operators.statistics import column_sketches, merge_sketches, statistics_from_sketches
 from breachlake.schema import EXPOSURE, TABLES, TABLE_NAMES, Model
 from breachlake.storage.store import ModelStore
 
@@ -228,9 +228,19 @@ def load_model(
     # Statistics and counts are stored in the uncommitted version while the gates run; only a
     # passing run reaches the commit.
     added = writer.added_model() if base is not None else None
+
+    def refresh_statistics() -> DataFrame:
+        stored_path = f"{store.version_path(base_version)}/_sketches" if base_version is not None else None
+        if added is None or not store.has(stored_path):
+            sketches = column_sketches(model)
+        else:
+            sketches = merge_sketches(spark.read.parquet(stored_path), column_sketches(added))
+        sketches = writer.write_side("sketches", sketches)
+        return writer.write_side("statistics", statistics_from_sketches(sketches))
+
     _, statistics, counts = _in_parallel(
         lambda: model_gates(model, added),
-        lambda: writer.write_side("statistics", table_statistics(model)),
+        refresh_statistics,
         lambda: writer.write_side("counts", row_counts(model)),
     )
     version = writer.commit()

@@ -135,6 +135,9 @@ class ModelStore:
         paths = [paths] if isinstance(paths, str) else list(paths)
         return self.spark.read.schema(spec.schema).parquet(*paths)
 
+    def has(self, path: str) -> bool:
+        return self._fs.exists(path)
+
     def statistics_path(self, version: int) -> str:
         return f"{self.version_path(version)}/_statistics"
 

@@ -159,3 +159,15 @@ def test_append_rejects_a_new_user_reusing_a_stored_pseudonym(spark, scratch):
         P.append_delivery(store, flat_rows(spark, [user(3, pseudonimo_usuario="user_1")]))
     assert store.current_version() == version
     assert store.read().user.count() == 2
+
+
+def test_append_refreshes_statistics_from_merged_sketches(spark, scratch):
+    from breachlake.operators.statistics import table_statistics
+
+    store = _store(spark, scratch)
+    P.lenient_load(store, flat_rows(spark, [user(1), user(2)]))
+    outcome = P.append_delivery(store, flat_rows(spark, [user(3, codigo_brecha="BR-0000002"), user(1)]))
+    merged = {(r["tabla"], r["columna"]): (r["filas"], r["nulos"], r["distintos"]) for r in outcome.statistics.collect()}
+    fresh = {(r["tabla"], r["columna"]): (r["filas"], r["nulos"], r["distintos"]) for r in table_statistics(store.read()).collect()}
+    assert merged == fresh
+    assert merged[("usuario", "codigo_usuario")] == (3, 0, 3.0)
