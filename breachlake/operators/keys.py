@@ -8,7 +8,8 @@ row store with shuffle-friendly DataFrame plans:
   row counts of the partitions before them (a table with one row per partition).
 * ``dedup_by_key`` keeps one whole row per key with ``min(struct(...))``, an aggregate that Spark
   combines map-side, so a key that holds a third of all rows costs one row per task in the shuffle.
-* ``append_new_keys`` is a left-anti join against the stored keys.
+* ``append_new_keys`` is a left-anti join against the stored keys, narrowed first to the keys
+  the incoming rows carry.
 """
 
 from __future__ import annotations
@@ -79,7 +80,7 @@ def catalogue_ids(
     """Dense ids for a catalogue, ordered by ``order_by``.
 
     Catalogue ids are ``smallint``, so a catalogue holds at most 32,767 rows and numbering it
-    in a single task is bounded; ``check_catalogue_size`` enforces that bound at load time.
+    in a single task is bounded; the load's catalogue-size gate enforces that bound.
     """
     w = Window.orderBy(F.col(order_by))
     return df.withColumn(id_col, (F.row_number().over(w) + F.lit(start - 1)).cast(id_type))
@@ -109,9 +110,20 @@ def dedup_by_key(df: DataFrame, key: str | Sequence[str], attrs: Sequence[str] |
 
 
 def append_new_keys(existing: DataFrame, incoming: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Rows of ``incoming`` whose key is not stored in ``existing``; stored rows never change."""
+    """Rows of ``incoming`` whose key is not stored in ``existing``; stored rows never change.
+
+    The stored keys are first narrowed to those the incoming rows carry (a semi-join whose small
+    side, the delivery's keys, adaptive execution broadcasts), so a small delivery does not
+    shuffle a large stored table.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return incoming.join(existing.select(*keys), keys, "left_anti")
+    stored = narrow_to(existing.select(*keys), incoming, keys)
+    return incoming.join(stored, keys, "left_anti")
+
+
+def narrow_to(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Stored rows whose key appears among the incoming rows."""
+    return stored.join(incoming.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def max_id(df: DataFrame | None, id_col: str) -> int:

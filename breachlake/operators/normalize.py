@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from breachlake.functions import label_level, level_name, parse_date, parse_decimal, parse_integer
-from breachlake.operators.keys import append_new_keys, catalogue_ids, dedup_by_key, max_id, surrogate_keys
+from breachlake.operators.keys import append_new_keys, catalogue_ids, dedup_by_key, max_id, narrow_to, surrogate_keys
 from breachlake.schema import (
     BREACH,
     COUNTRY,
@@ -280,13 +280,23 @@ def exposure_groups(flat: DataFrame) -> DataFrame:
 
 
 def resolve_exposures(
-    groups: DataFrame, breach: DataFrame, user: DataFrame, data_type: DataFrame, organization: DataFrame
+    groups: DataFrame,
+    breach: DataFrame,
+    user: DataFrame,
+    data_type: DataFrame,
+    organization: DataFrame,
+    narrow: bool = False,
 ) -> DataFrame:
     """Attaches ids to exposure groups and flags whether each may be stored.
 
     A group is kept when its breach, user and data type are stored and the line's organisation
-    is the one stored for both the breach and the user.
+    is the one stored for both the breach and the user. With ``narrow`` (appends of a delivery
+    much smaller than the model), the stored breaches and users are first cut down to the codes
+    the delivery names, so the lookups do not shuffle whole entity tables.
     """
+    if narrow:
+        breach = narrow_to(breach, groups, ["codigo_brecha"])
+        user = narrow_to(user, groups, ["codigo_usuario"])
     breach_named = breach.select("codigo_brecha", "id_brecha_seguridad", F.col("id_organizacion").alias("_b_org")).join(
         organization.select(F.col("id_organizacion").alias("_b_org"), F.col("nombre_organizacion").alias("_b_org_name")),
         "_b_org",

@@ -203,7 +203,9 @@ def load_model(
         lambda: put("usuario", N.entity_user(flat, organization, country, old("usuario"))),
     )
 
-    resolved = N.resolve_exposures(N.exposure_groups(flat), breach, user, data_type, organization).persist(
+    resolved = N.resolve_exposures(
+        N.exposure_groups(flat), breach, user, data_type, organization, narrow=base is not None
+    ).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
