@@ -265,9 +265,9 @@ def entity_user(
 def exposure_groups(flat: DataFrame) -> DataFrame:
     """Lines with all four keys, grouped by exposure key and the line's organisation.
 
-    Keeps the line count, the earliest notification date and the number of lines whose date
-    is missing or does not parse. The aggregate is partial, so repeated lines of a hot breach
-    combine map-side.
+    Keeps the line count, the earliest notification date, and whether the group's first line (in
+    file and line order; later lines are repeats) lacks a parsable date. The aggregate is
+    partial, so repeated lines of a hot breach combine map-side.
     """
     t = typed_flat(flat)
     keyed = t.where(F.col("nombre_organizacion").isNotNull() & F.col("codigo_brecha").isNotNull()
@@ -275,7 +275,7 @@ def exposure_groups(flat: DataFrame) -> DataFrame:
     return keyed.groupBy(*EXPOSURE_KEY, "nombre_organizacion").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.min("_notified").alias("fecha_notificacion_usuario"),
-        F.count_if(F.col("_notified").isNull()).alias("_bad_dates"),
+        F.min_by(F.col("_notified").isNull(), F.struct("archivo", "linea")).cast("int").alias("_bad_dates"),
     )
 
 

@@ -171,3 +171,12 @@ def test_append_refreshes_statistics_from_merged_sketches(spark, scratch):
     fresh = {(r["tabla"], r["columna"]): (r["filas"], r["nulos"], r["distintos"]) for r in table_statistics(store.read()).collect()}
     assert merged == fresh
     assert merged[("usuario", "codigo_usuario")] == (3, 0, 3.0)
+
+
+def test_only_the_kept_line_of_a_key_needs_a_notification_date(spark, scratch):
+    repeat_without_date = [user(1, linea=2), user(2, linea=3), user(1, linea=4, fecha_notificacion_usuario=None)]
+    outcome = P.lenient_load(_store(spark, scratch), flat_rows(spark, repeat_without_date))
+    assert str(outcome.model.exposure.where("id_usuario = 1").first()["fecha_notificacion_usuario"]) == "2026-01-20"
+    first_without_date = [user(1, linea=2, fecha_notificacion_usuario=None), user(2, linea=3), user(1, linea=4)]
+    with pytest.raises(LoadRejected, match="bridge_lenient"):
+        P.lenient_load(_store(spark, scratch), flat_rows(spark, first_without_date))
