@@ -20,7 +20,7 @@ REFUSAL_PREFIX = "No existe un usuario con código "
 REFUSAL_EMPTY = "(vacío)"
 
 
-def _critical_types(model: Model) -> DataFrame:
+def critical_types(model: Model) -> DataFrame:
     """Ids of the data types whose sensitivity is critical (level 4)."""
     return model.data_type.join(
         F.broadcast(model.sensitivity.where(F.col("nivel_categoria_sensibilidad") == CRITICAL_LEVEL)),
@@ -368,17 +368,6 @@ def detection_delay_by_sector_year(model: Model) -> DataFrame:
     )
 
 
-REBUILT_FLAT_TYPES = {
-    "tamano_empleados_organizacion": "int",
-    "fecha_ocurrencia": "date",
-    "fecha_deteccion": "date",
-    "registros_afectados_total": "int",
-    "costo_estimado_total": "decimal(15,2)",
-    "fecha_registro_usuario": "date",
-    "fecha_notificacion_usuario": "date",
-}
-
-
 def rebuild_flat(model: Model) -> DataFrame:
     """The typed flat extract rebuilt from the model: one row per stored exposure."""
     org = (

@@ -38,7 +38,7 @@ def test_layout_pruning_is_visible_in_plans(spark, data_dir, scratch):
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of" in plan
     by_type = L.layout_by_data_type(model.exposure, f"{scratch}/by-type-{uuid.uuid4().hex[:8]}")
-    critical = R._critical_types(model)
+    critical = R.critical_types(model)
     joined = by_type.join(critical, "id_tipo_dato_expuesto", "left_semi")
     joined.collect()
     assert "dynamicpruning" in joined._jdf.queryExecution().executedPlan().toString().lower() or "PartitionFilters: [isnotnull(id_tipo_dato_expuesto" in _plan(joined)
