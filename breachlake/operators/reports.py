@@ -303,10 +303,18 @@ FLAT_SAMPLE_COLUMNS = [
 def flat_sample(model: Model, n: int = 20) -> DataFrame:
     """The first ``n`` exposures by breach code and user code, as seven flat columns.
 
-    Planned as a distributed top-k: each task keeps its first ``n`` rows and only those are
-    merged. Codes, not ids, give the order, since ids added by an append follow the stored ones.
+    Those rows can only come from the ``n`` smallest breach codes that have exposures, so those
+    breaches are picked first (a distributed top-k over breach codes, ``n`` rows, broadcast) and
+    only their exposures are joined and ordered.
     """
-    described = _describe_exposures(model.exposure, model).join(
+    with_exposures = model.breach.join(
+        model.exposure.select("id_brecha_seguridad").distinct(), "id_brecha_seguridad", "left_semi"
+    )
+    first = with_exposures.select("id_brecha_seguridad", "codigo_brecha").orderBy("codigo_brecha").limit(n)
+    chosen = F.broadcast(first.select("id_brecha_seguridad"))
+    exposure = model.exposure.join(chosen, "id_brecha_seguridad", "left_semi")
+    breach = model.breach.join(chosen, "id_brecha_seguridad", "left_semi")
+    described = _describe_exposures(exposure, model, breach).join(
         model.user.select("id_usuario", "codigo_usuario"), "id_usuario"
     )
     return described.select(*FLAT_SAMPLE_COLUMNS).orderBy("codigo_brecha", "codigo_usuario", "nombre_tipo_dato_expuesto").limit(n)
