@@ -1,6 +1,6 @@
-"""Data contract of the breach registry: the flat extract and the ten-table model.
+"""Data model of the breach registry: the flat extract and the ten-table model.
 
-Table and column names are Spanish because they are the stored contract that SQL users
+Table and column names are Spanish because they are the stored interface that SQL users
 and downstream jobs read; the Python API around them is English.
 """
 
