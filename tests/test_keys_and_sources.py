@@ -103,3 +103,23 @@ def test_dedup_by_key_on_the_extract_keeps_real_lines(spark, data_dir):
     kept = jobs.one_line_per_user(spark, src)
     assert kept.count() == flat.select("codigo_usuario").distinct().count()
     assert kept.exceptAll(flat).count() == 0
+
+
+def test_delivery_files_read_from_storage(spark, scratch):
+    from pathlib import Path
+
+    from breachlake.sources.delivery import read_delivery_files
+
+    # Made-up delivery files: one with LF endings, one with CRLF endings and a quoted comma.
+    folder = Path(scratch) / "delivery-files"
+    folder.mkdir(exist_ok=True)
+    (folder / "lote_0001.csv").write_text(EXPECTED_HEADER + "\n" + _record() + "\n" + _record(codigo_brecha="BR-2") + "\n")
+    (folder / "lote_0002.csv").write_bytes(
+        (EXPECTED_HEADER + "\r\n" + _record(nombre_organizacion='"Acme, S.A."') + "\r\n").encode("utf-8")
+    )
+    lines = read_delivery_files(spark, [str(folder / "lote_0001.csv"), str(folder / "lote_0002.csv")])
+    assert all(r["ok"] for r in header_check(lines).collect())
+    rows = parse_delivery_lines(lines).collect()
+    assert len(rows) == 3
+    assert {r["nombre_organizacion"] for r in rows} == {"v0", "Acme, S.A."}
+    assert {r["codigo_brecha"] for r in rows} == {"v4", "BR-2"}
