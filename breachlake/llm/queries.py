@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.llm import packing, rules
+from breachlake.llm import near_duplicates, packing, quality, rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +25,22 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer)
     return pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicate documents that each document belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def toxicity_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in every document."""
+    docs = _table(spark, folder, "documents")
+    model = toxicity.train_severity(docs, _table(spark, folder, "labels"))
+    return toxicity.score_severity(docs.select("doc_id", "text"), model).drop("text")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; a fifth of the labelled ones are held out of training."""
+    fold = F.crc32(F.col("doc_id").cast("string")) % 5
+    scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), fold == 0, fold == 4)
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -20,6 +20,8 @@ SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_PUNCTUATION = np.ones(256, bool)
+_PUNCTUATION[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
@@ -38,6 +40,21 @@ class Words:
     ends: np.ndarray
     data: np.ndarray
     offsets: np.ndarray
+    running: np.ndarray
+
+    def prefixes(self, size: int) -> np.ndarray:
+        """Hashes of the words' first `size` bytes (of the whole word if it is shorter)."""
+        if not len(self.starts):
+            return self.hashes
+        ends = np.minimum(self.starts + size, self.ends)
+        return mix((self.running[ends] - self.running[self.starts]) * _powers(_room(len(self.data)))[1][self.starts])
+
+    def endings(self, size: int) -> np.ndarray:
+        """Hashes of the words' last `size` bytes (of the whole word if it is shorter)."""
+        if not len(self.starts):
+            return self.hashes
+        starts = np.maximum(self.ends - size, self.starts)
+        return mix((self.running[self.ends] - self.running[starts]) * _powers(_room(len(self.data)))[1][starts])
 
     def per_text(self, of_words: np.ndarray) -> np.ndarray:
         """Sum of a value per word over each text."""
@@ -63,6 +80,10 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def _room(size: int) -> int:
+    return 1 << max(21, int(size - 1).bit_length())
+
+
 @cache
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = np.full(size, _STEP), np.full(size, _STEP_INVERSE)
@@ -79,16 +100,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def split_words(texts: pa.Array, lower: bool = False) -> Words:
-    """Find and hash the words of each text (null: none); lower folds the letters A to Z."""
+def split_words(texts: pa.Array, lower: bool = False, letters_only: bool = False) -> Words:
+    """Find and hash the words of each text (null: none).
+
+    lower folds the letters A to Z; letters_only also ends words at ASCII punctuation.
+    """
     data, offsets = text_bytes(texts)
     if lower:
         data = _LOWER[data]
     size = len(data)
     if not size:
         none = np.zeros(0, np.int64)
-        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets)
-    inside = ~_SPACE[data]
+        return Words(np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64), none, none, data, offsets, np.zeros(1, np.uint64))
+    inside = ~(_PUNCTUATION if letters_only else _SPACE)[data]
     edge = np.zeros(size + 1, bool)
     edge[offsets] = True
     opens, closes = inside.copy(), inside.copy()
@@ -96,11 +120,11 @@ def split_words(texts: pa.Array, lower: bool = False) -> Words:
     closes[:-1] &= ~inside[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     # A word's hash is the difference of two prefix sums, moved back to position 0.
-    up, down = _powers(1 << max(21, int(size - 1).bit_length()))
+    up, down = _powers(_room(size))
     running = np.zeros(size + 1, np.uint64)
     np.cumsum(_BYTE_CODES[data] * up[:size], out=running[1:])
     hashes = mix((running[ends] - running[starts]) * down[starts])
-    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets)
+    return Words(hashes, np.searchsorted(starts, offsets), starts, ends, data, offsets, running)
 
 
 def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
