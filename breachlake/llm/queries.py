@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.llm import near_duplicates, packing, quality, rules, toxicity
+from breachlake.llm import decontamination, near_duplicates, packing, passages, quality, rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +44,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     scored = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), fold == 0, fold == 4)
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of fifty words or more that an earlier document also holds."""
+    return passages.repeated_passages(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
