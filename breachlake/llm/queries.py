@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.llm import decontamination, near_duplicates, packing, passages, quality, rules, toxicity
+from breachlake.llm import decontamination, html_text, near_duplicates, packing, passages, quality, rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def repeated_passages_of_documents(spark: SparkSession, folder: str) -> DataFram
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items that documents hold."""
     return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return html_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
