@@ -1,9 +1,10 @@
 """Similarity join of documents on the Jaccard similarity of their five-word shingles.
 
-MinHash signatures are cut into bands; texts that agree on a band meet in a bucket. Rather than
-comparing all pairs in a bucket, each text is compared with the bucket's first text. Pairs that
-this leaves open, because their texts are not yet known to be in one class, are then compared
-too. Every reported link has been verified on the full shingle sets.
+MinHash signatures are cut into bands; texts that agree on a band meet in a bucket. Each text is
+first compared with its buckets' first texts only, which joins most classes. Texts that met the
+same first text but are still in different classes are then compared in blocks of bounded size;
+a block reports no more links than it takes to join its texts. Every link is verified on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from breachlake.storage.store import checkpoint_root
 SIMILARITY = 0.8
 RECALL = 0.995
 MAX_HASHES = 256
+#: Texts in one half of a block.
+BLOCK_TEXTS = 512
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = MAX_HASHES) -> tuple[int, int]:
@@ -93,6 +96,49 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(_compare, "a bigint, b bigint, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
+def _joining_pairs(sets: list[np.ndarray], components: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Similar pairs that join the components of these sets, none that earlier pairs imply."""
+    size = np.array([len(s) for s in sets])
+    value, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rows, shared = np.repeat(np.arange(len(sets)), size), np.zeros((len(sets), len(sets)), np.float32)
+    column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[column]
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    for start in range(0, int((times > 1).sum()), 4096):
+        a, b = np.searchsorted(column, (start, start + 4096))
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[rows[a:b], column[a:b] - start] = 1
+        shared += holds @ holds.T
+    similar = shared >= SIMILARITY * (size[:, None] + size - shared)
+    joined = components.copy()
+    for x, y in zip(*np.nonzero(np.triu(similar & (components[:, None] != components), 1)), strict=True):
+        if joined[x] != joined[y]:
+            joined[joined == joined[y]] = joined[x]
+            yield int(x), int(y)
+
+
+def _link_blocks(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("leader", "ascending"), ("i", "ascending"), ("j", "ascending")])
+    keys = np.column_stack([rows.column(name).to_numpy() for name in ("leader", "i", "j")])
+    text, component = rows.column("text").to_numpy(), rows.column("component").to_numpy()
+    sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
+    bounds = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]))
+    found = [(text[a + x], text[a + y]) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1 for x, y in _joining_pairs(sets[a:b], component[a:b])]
+    one, other = np.array(found, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
+
+
+def _link_in_blocks(texts: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links between texts of the same leader in different components; size: texts of the leader."""
+    halves = F.ceil(F.col("size") / BLOCK_TEXTS)
+    own = F.pmod(F.xxhash64("text"), halves)
+    blocks = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), halves - 1)))
+    paired = blocks.select("leader", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).checkpoint()
+    groups = paired.count() // (2 * BLOCK_TEXTS) + 1
+    filled = paired.join(sets, F.col("text") == F.col("content")).drop("content").withColumn("group", F.pmod(F.xxhash64("leader", "i", "j"), F.lit(groups)))
+    return filled.groupBy("group").applyInArrow(_link_blocks, "a bigint, b bigint").distinct()
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id and n_links.
 
@@ -120,13 +166,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     links = _verify(pairs, sets).select("a", "b").checkpoint()
     classes = connected_components(links)
 
-    # Texts of one bucket that are still in different classes, apart from its leader.
-    placed = met.join(classes, F.col("content") == F.col("node"), "left").select("bucket", "content", F.coalesce("component", "content").alias("component"))
-    mixed = placed.groupBy(F.col("bucket").alias("_bucket")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high").select("_bucket")
-    open_texts = placed.join(mixed, F.col("bucket") == F.col("_bucket")).drop("_bucket").checkpoint()
-    others = open_texts.select(F.col("bucket").alias("_bucket"), F.col("content").alias("b"), F.col("component").alias("_component"))
-    untested = open_texts.join(others, (F.col("bucket") == F.col("_bucket")) & (F.col("component") < F.col("_component"))).select(F.least("content", "b").alias("a"), F.greatest("content", "b").alias("b")).distinct()
-    more = _verify(untested, sets).select("a", "b").checkpoint()
+    # Texts that met the same first text but are still in different classes.
+    placed = pairs.join(classes, F.col("b") == F.col("node"), "left").select(F.col("a").alias("leader"), F.col("b").alias("text"), F.coalesce("component", "b").alias("component"))
+    mixed = placed.groupBy(F.col("leader").alias("_leader")).agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    more = _link_in_blocks(placed.join(mixed, F.col("leader") == F.col("_leader")).select("leader", "text", "component", "size"), sets).checkpoint()
     if more.limit(1).count():
         links = links.union(more).distinct()
         classes = connected_components(links)
