@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.llm import decontamination, html_text, near_duplicates, packing, passages, quality, rules, toxicity
+from breachlake.llm import decontamination, html_text, language_model, near_duplicates, packing, passages, quality, rules, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +59,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page and its length."""
     return html_text.extract_main_text(_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; a seventh of the documents is held out of training."""
+    return language_model.score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
