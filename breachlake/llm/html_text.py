@@ -184,5 +184,6 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]+)", 1)), F.lit(""))
     hosted = pages.select("page_id", "url", "html", host.alias("host"))
     templates = deduce_templates(hosted.withColumn("page", F.xxhash64("page_id", "url", "html"))).withColumnRenamed("host", "_host")
-    joined = hosted.join(templates, F.col("host") == F.col("_host"), "left").drop("_host")
+    # Stored first, so that the join can split a host with very many pages.
+    joined = hosted.join(templates.checkpoint(), F.col("host") == F.col("_host"), "left").drop("_host")
     return joined.mapInArrow(_extract, f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string")
