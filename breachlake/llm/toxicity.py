@@ -146,6 +146,18 @@ def train_severity(docs: DataFrame, labels: DataFrame) -> OrdinalModel:
     return fit_ordinal(np.repeat(np.arange(len(marked)), length), features, marked, grades, buckets)
 
 
+def drop_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
+    """The documents whose severity is more likely 0 than not, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                above = model.at_least(*_marked(split_words(part.column("text"), lower=True, letters_only=True), model.buckets))
+                yield part.filter(pa.array(above[:, 0] < 0.5))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """Add expected_severity (0 to GRADES) and toxic (severity 1 or more is likelier than not).
 
