@@ -71,21 +71,18 @@ def reply_order(links: DataFrame) -> DataFrame:
     Each step doubles the distance looked back. Messages that quote each other in a circle, and
     what follows from them, lose their links and start conversations of their own.
     """
-    state = links.select("message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("first_id"), F.col("parent_id").isNotNull().cast("int").alias("depth")).checkpoint()
-    for _ in range(math.ceil(math.log2(state.count() + 2)) + 1):
-        back = state.where("depth > 0").select(F.col("message_id").alias("_id"), F.col("first_id").alias("_first"), F.col("depth").alias("_depth"))
-        if not back.join(state.where("depth > 0").select(F.col("first_id").alias("_next")), F.col("_id") == F.col("_next"), "left_semi").limit(1).count():
-            return state
-        state = (
-            state.join(back, F.col("first_id") == F.col("_id"), "left")
-            .select("message_id", "parent_id", F.coalesce("_first", "first_id").alias("first_id"), F.least(F.col("depth") + F.coalesce("_depth", F.lit(0)), F.lit(1 << 29)).alias("depth"))
-            .checkpoint()
-        )
-    starts = state.where("depth = 0").select(F.col("message_id").alias("_start"))
-    sound = F.col("_start").isNotNull()
-    return state.join(starts, F.col("first_id") == F.col("_start"), "left").select(
-        "message_id", F.when(sound, F.col("parent_id")).alias("parent_id"), F.when(sound, F.col("first_id")).otherwise(F.col("message_id")).alias("first_id"), F.when(sound, F.col("depth")).otherwise(0).alias("depth")
-    )
+    found = links.where("parent_id IS NULL").select("message_id", "parent_id", F.col("message_id").alias("first_id"), F.lit(0).alias("depth"), F.lit(True).alias("whole")).checkpoint()
+    # Messages whose conversation's start is not reached yet.
+    open_ = links.where("parent_id IS NOT NULL").select("message_id", "parent_id", F.col("parent_id").alias("first_id"), F.lit(1).alias("depth"), F.lit(False).alias("whole")).checkpoint()
+    for _ in range(math.ceil(math.log2(open_.count() + 2)) + 1):
+        back = found.union(open_).select(F.col("message_id").alias("_id"), F.col("first_id").alias("_first"), F.col("depth").alias("_depth"), F.col("whole").alias("_whole"))
+        further = F.least(F.col("depth") + F.col("_depth"), F.lit(1 << 29))
+        stepped = open_.join(back, F.col("first_id") == F.col("_id")).select("message_id", "parent_id", F.col("_first").alias("first_id"), further.alias("depth"), F.col("_whole").alias("whole")).checkpoint()
+        found, open_ = found.union(stepped.where("whole")), stepped.where("NOT whole")
+        if not open_.limit(1).count():
+            break
+    circling = open_.select("message_id", F.lit(None).cast(links.schema["message_id"].dataType).alias("parent_id"), F.col("message_id").alias("first_id"), F.lit(0).alias("depth"), "whole")
+    return found.union(circling).drop("whole")
 
 
 def rebuild_conversations(messages: DataFrame) -> DataFrame:
