@@ -35,6 +35,9 @@ from breachlake.storage.store import ModelStore, checkpoint_root
 REPORT_DATE = dt.date(2026, 9, 22)
 SAMPLE_USER = "US-0000001"
 
+# Raised when load rules or the stored layout change, so that reports load the extract anew.
+RULES_VERSION = 2
+
 COUNTS_SCHEMA = StructType([StructField("tabla", StringType()), StructField("registros", LongType())])
 
 
@@ -57,7 +60,7 @@ def _fingerprint(spark: SparkSession, path: str) -> str:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    parts = [path]
+    parts = [path, f"rules {RULES_VERSION}"]
     files = fs.listFiles(hpath, True)
     while files.hasNext():
         st = files.next()
@@ -101,7 +104,7 @@ def strict_refresh_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Strict full refresh of the extract on top of the published model.
 
     A rejected extract leaves the published version as it was; the job then reports no rows,
-    and the rejection (gate and sample) is logged on the driver.
+    and the rejection (gate and sample) is noted in the store and logged.
     """
     store = fresh_store(spark, "strict")
     start_from_published(store, shared_model_store(spark, source_dir))
@@ -109,8 +112,9 @@ def strict_refresh_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     try:
         outcome = P.strict_full_refresh(store, flat_extract(spark, source_dir))
     except LoadRejected as rejected:
-        _log(spark, f"strict load rejected: {rejected}")
-        assert store.current_version() == before
+        _note_rejection(store, "strict_full_refresh", rejected)
+        if store.current_version() != before:
+            raise RuntimeError("a rejected load replaced the published version") from rejected
         return spark.createDataFrame([], COUNTS_SCHEMA)
     return outcome.counts
 
@@ -160,20 +164,22 @@ def _require_headers(lines: DataFrame) -> None:
         raise LoadRejected("csv_header_check", "files with a wrong header", [r.asDict() for r in bad])
 
 
-def _log(spark: SparkSession, message: str) -> None:
-    spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("breachlake").warn(message)
+def _note_rejection(store: ModelStore, job: str, rejected: LoadRejected) -> None:
+    store.record_refusal(job, str(rejected))
+    store.spark.sparkContext._jvm.org.apache.log4j.LogManager.getLogger("breachlake").warn(f"{job}: {rejected}")
 
 
 def bridge_strict_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Strict exposure rows, one per line; a faulty extract gives none (the rejection is logged)."""
+    """Strict exposure rows, one per line; a faulty extract gives none, and the store notes why."""
     flat = flat_extract(spark, source_dir)
-    model = published_model(spark, source_dir)
+    store = shared_model_store(spark, source_dir)
+    model = store.read()
     schema = model.exposure.schema
     try:
         P.extract_gates(flat, "strict")
         P._strict_bridge_gates(flat, model)
     except LoadRejected as rejected:
-        _log(spark, f"strict bridge rejected: {rejected}")
+        _note_rejection(store, "bridge_strict", rejected)
         return spark.createDataFrame([], schema)
     rows = N.bridge_strict_rows(flat, model.breach, model.user, model.data_type)
     return rows.select(*schema.fieldNames())
@@ -314,6 +320,7 @@ breaches_per_user = _on_model(R.breaches_per_user_list)
 rebuilt_flat_extract = _on_model(R.rebuild_flat)
 organization_exposure_volume = _on_model(R.exposure_volume_by_organization)
 sector_detection_delay = _on_model(R.detection_delay_by_sector_year)
+notification_lags = _on_model(R.notification_lag_distribution)
 
 
 def breach_metrics_report(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:

@@ -88,8 +88,9 @@ def extract_profile(flat: DataFrame) -> DataFrame:
 
     Gives, in a single row: the sorted unknown labels of both label columns (``lbl_<col>``), the
     parse failures of every typed column (``cast_<col>``), the width overruns of every declared
-    column (``len_<col>``) and the hashes that are not 32 hex digits once lower-cased
-    (``bad_hashes``). The checks that report these separately read the same columns; the load
+    column (``len_<col>``), the measures out of bounds (``bound_<col>``), the detections before
+    their occurrence (``order_<col>``) and the hashes that are not 32 hex digits once lower-cased
+    (``bad_hashes``). Every line counts, whichever of a key's variants the load would keep. The checks that report these separately read the same columns; the load
     reads them once.
     """
     known = list(LEVEL_LABELS)
@@ -103,6 +104,10 @@ def extract_profile(flat: DataFrame) -> DataFrame:
         *[F.array_sort(F.collect_set(F.when(~F.col(c).isin(known), F.col(c)))).alias(f"lbl_{c}") for c in LABEL_COLUMNS],
         *[F.count_if(F.col(c).isNotNull() & p(c).isNull()).alias(f"cast_{c}") for c, p in parsers],
         *[F.count_if(F.char_length(c) > w).alias(f"len_{c}") for c, w in MAX_LENGTHS.items()],
+        F.count_if(parse_integer("tamano_empleados_organizacion") <= 0).alias("bound_tamano_empleados_organizacion"),
+        F.count_if(parse_integer("registros_afectados_total") < 0).alias("bound_registros_afectados_total"),
+        F.count_if(parse_decimal("costo_estimado_total") < 0).alias("bound_costo_estimado_total"),
+        F.count_if(parse_date("fecha_deteccion") < parse_date("fecha_ocurrencia")).alias("order_fecha_deteccion"),
         F.count_if(h.isNotNull() & ~is_valid_hash(F.lower(h))).alias("bad_hashes"),
     )
 
@@ -110,7 +115,7 @@ def extract_profile(flat: DataFrame) -> DataFrame:
 def profile_violations(profile: DataFrame) -> DataFrame:
     """Every failed counter of an extract profile as a row (``gate``, ``columna``, ``detalle``).
 
-    ``gate`` is ``labels``, ``cast``, ``len`` or ``hash``. All rows come from one projection of
+    ``gate`` is ``labels``, ``cast``, ``len``, ``bound``, ``order`` or ``hash``. All rows come from one projection of
     the profile, so gates that filter it by ``gate`` share one aggregation (exchange reuse)
     instead of each pruning it into a separate scan.
     """
@@ -122,7 +127,7 @@ def profile_violations(profile: DataFrame) -> DataFrame:
         )
         for c in LABEL_COLUMNS
     ]
-    for prefix in ("cast_", "len_"):
+    for prefix in ("cast_", "len_", "bound_", "order_"):
         for c in [c for c in profile.columns if c.startswith(prefix)]:
             entries.append(
                 F.struct(
@@ -170,12 +175,6 @@ def check_email_hash(flat: DataFrame) -> DataFrame:
     return flat.where(h.isNotNull() & ~is_valid_hash(h)).select("archivo", "linea", "email_hash_usuario")
 
 
-def lowered_hash_failures(flat: DataFrame) -> DataFrame:
-    """Lines whose hash is still not 32 hexadecimal digits once lower-cased (lenient rule)."""
-    h = F.col("email_hash_usuario")
-    return flat.where(h.isNotNull() & ~is_valid_hash(F.lower(h))).select("archivo", "linea", "email_hash_usuario")
-
-
 def conflicting_attributes(flat: DataFrame) -> DataFrame:
     """Natural keys whose lines give more than one attribute combination (NULL is a value)."""
     entities = {

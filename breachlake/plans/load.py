@@ -22,7 +22,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ from breachlake.operators import normalize as N
 from breachlake.operators import quality as Q
 from breachlake.operators.statistics import column_sketches, merge_sketches, statistics_from_sketches
 from breachlake.schema import EXPOSURE, TABLES, TABLE_NAMES, Model
-from breachlake.storage.store import ModelStore
+from breachlake.storage.store import BY_USER, ModelStore, checkpoint_root
 
 CATALOGUE_LIMIT = 32767  # ids of catalogues are smallint
 
@@ -93,6 +92,8 @@ def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
         ]
     checks += [
         ("cast_failures", "values that do not parse", profile_gate("cast")),
+        ("check_measure_bounds", "size, records or cost out of bounds", profile_gate("bound")),
+        ("check_detection_order", "detected before occurring", profile_gate("order")),
         ("check_max_length", "values over their width", profile_gate("len")),
         ("check_email_hash", "hashes not 32 hex digits", profile_gate("hash")),
         ("check_unique", "pseudonym or hash claimed by two user codes", Q.check_unique(flat)),
@@ -170,6 +171,7 @@ def load_model(
     if mode not in ("lenient", "strict"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = flat.sparkSession
+    checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     base_version = store.current_version() if append else None
     if append and base_version is None:
@@ -203,33 +205,30 @@ def load_model(
         lambda: put("usuario", N.entity_user(flat, organization, country, old("usuario"))),
     )
 
+    # Stored before use: the gate, the drop report and the table all read it.
     resolved = N.resolve_exposures(
         N.exposure_groups(flat), breach, user, data_type, organization, narrow=base is not None
-    ).persist(
-        StorageLevel.MEMORY_AND_DISK
+    ).checkpoint()
+    rows = resolved.where("_kept").select(*EXPOSURE.columns)
+    if base is not None:
+        rows = N.append_new_keys(base.exposure, rows, list(EXPOSURE.primary_key))
+    _, drops, _ = _in_parallel(
+        lambda: _gate(
+            resolved.where(F.col("_kept") & (F.col("_bad_dates") > 0)).select(*N.EXPOSURE_KEY, "_bad_dates"),
+            "bridge_lenient",
+            "kept line with a missing or unparsable notification date",
+        ),
+        lambda: None if append else writer.write_side("drops", N.lenient_drop_report(flat, resolved)),
+        lambda: put("brecha_usuario_tipo_dato", rows, sort_by=EXPOSURE_ORDER),
     )
-    try:
-        rows = resolved.where("_kept").select(*EXPOSURE.columns)
-        if base is not None:
-            rows = N.append_new_keys(base.exposure, rows, list(EXPOSURE.primary_key))
-        _, drops, _ = _in_parallel(
-            lambda: _gate(
-                resolved.where(F.col("_kept") & (F.col("_bad_dates") > 0)).select(*N.EXPOSURE_KEY, "_bad_dates"),
-                "bridge_lenient",
-                "kept line with a missing or unparsable notification date",
-            ),
-            lambda: None if append else writer.write_side("drops", N.lenient_drop_report(flat, resolved)),
-            lambda: put("brecha_usuario_tipo_dato", rows, sort_by=EXPOSURE_ORDER),
-        )
-    finally:
-        resolved.unpersist()
 
     model = writer.model()
     if mode == "strict":
         _strict_bridge_gates(flat, model)
     # Statistics and counts are stored in the uncommitted version while the gates run; only a
     # passing run reaches the commit.
-    added = writer.added_model() if base is not None else None
+    new_rows = writer.added_model()
+    added = new_rows if base is not None else None
 
     def refresh_statistics() -> DataFrame:
         stored_path = f"{store.version_path(base_version)}/_sketches" if base_version is not None else None
@@ -240,13 +239,17 @@ def load_model(
         sketches = writer.write_side("sketches", sketches)
         return writer.write_side("statistics", statistics_from_sketches(sketches))
 
-    _, statistics, counts = _in_parallel(
+    # A base version without the copy by user gets a whole one.
+    stored_by_user = base_manifest.get(BY_USER)
+    uncopied = model.exposure if base is not None and stored_by_user is None else new_rows.exposure
+    _, _, statistics, counts = _in_parallel(
+        lambda: writer.write_by_user(uncopied, parts, stored_by_user),
         lambda: model_gates(model, added),
         refresh_statistics,
         lambda: writer.write_side("counts", row_counts(model)),
     )
     version = writer.commit()
-    return LoadOutcome(version, model, counts, drops, statistics)
+    return LoadOutcome(version, writer.model(), counts, drops, statistics)
 
 
 def _in_parallel(*tasks):

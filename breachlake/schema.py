@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
@@ -90,6 +91,10 @@ DATE_COLUMNS = [
 
 COST_TYPE = DecimalType(15, 2)
 
+# The copy of the exposures arranged by user has one folder for this many consecutive user ids.
+USER_FOLDER = "grupo_usuarios"
+USERS_PER_FOLDER = 1 << 18
+
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -291,6 +296,7 @@ class Model:
     """The ten model tables as DataFrames, keyed by stored table name."""
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
+    exposure_by_user: DataFrame | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -335,10 +341,18 @@ class Model:
     def exposure(self) -> DataFrame:
         return self.tables["brecha_usuario_tipo_dato"]
 
+    def exposures_of(self, user_id: int | None) -> DataFrame:
+        """One user's exposures; read from the copy arranged by user where the model has one."""
+        own = F.col("id_usuario") == F.lit(user_id).cast("bigint")
+        if self.exposure_by_user is None:
+            return self.exposure.where(own)
+        folder = F.col(USER_FOLDER) == F.lit(None if user_id is None else user_id // USERS_PER_FOLDER).cast("bigint")
+        return self.exposure_by_user.where(folder & own).drop(USER_FOLDER)
+
     def with_table(self, name: str, df: DataFrame) -> "Model":
         tables = dict(self.tables)
         tables[name] = df
-        return Model(tables)
+        return Model(tables, None if name == EXPOSURE.name else self.exposure_by_user)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -10,7 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-CSV_OPTIONS = {"header": "true", "sep": ",", "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+CSV_OPTIONS = {
+    "header": "true",
+    "sep": ",",
+    "quote": '"',
+    "escape": '"',
+    "dateFormat": "yyyy-MM-dd",
+    "encoding": "UTF-8",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 
 def export_csv(report: DataFrame, folder: str) -> DataFrame:

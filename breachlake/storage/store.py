@@ -3,8 +3,10 @@
 Layout under a store root::
 
     root/v000001/<table>/part-*.parquet   tables written by that version
+    root/v000001/exposure_by_user/        the exposures again, in folders of consecutive users
     root/v000001/_manifest.json           where each table of the version lives
     root/v000001/_COMMITTED               written last, after every gate passed
+    root/refused/*.json                   what was refused, and why
 
 A version's manifest may point at table folders of earlier versions, so an append rewrites only
 the tables it changes and adds one new folder per changed table instead of copying the whole
@@ -18,13 +20,17 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from breachlake.schema import SPECS, TABLE_NAMES, Model, conform
+from breachlake.schema import EXPOSURE, SPECS, TABLE_NAMES, USER_FOLDER, USERS_PER_FOLDER, Model, conform
 
 COMMITTED = "_COMMITTED"
 MANIFEST = "_manifest.json"
+BY_USER = "exposure_by_user"
 _VERSION_RE = re.compile(r"^v(\d{6})$")
 
 
@@ -65,6 +71,9 @@ class _FS:
             return []
         return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isDirectory()]
 
+    def list_files(self, p: str) -> list[str]:
+        return [s.getPath().toString() for s in self.fs.listStatus(self.path(p)) if s.isFile()]
+
     def write_text(self, p: str, text: str) -> None:
         out = self.fs.create(self.path(p), True)
         out.write(bytearray(text.encode("utf-8")))
@@ -127,8 +136,28 @@ class ModelStore:
         version = version if version is not None else self.current_version()
         if version is None:
             raise FileNotFoundError(f"no committed model version under {self.root}")
-        manifest = self.manifest(version)
-        return Model({name: self.read_table_path(name, manifest[name]) for name in TABLE_NAMES})
+        return self.model_at(self.manifest(version))
+
+    def model_at(self, locations: dict[str, list[str]]) -> Model:
+        by_user = self.read_by_user(locations[BY_USER]) if BY_USER in locations else None
+        return Model({name: self.read_table_path(name, locations[name]) for name in TABLE_NAMES if name in locations}, by_user)
+
+    def read_by_user(self, paths: list[str]) -> DataFrame:
+        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in EXPOSURE.schema]
+        reader = self.spark.read.schema(", ".join([*fields, f"{USER_FOLDER} bigint"]))
+        return reduce(DataFrame.union, [reader.parquet(path) for path in paths])
+
+    def record_refusal(self, subject: str, reason: str, sample: list | None = None) -> None:
+        """Keeps a note of refused input with the store, for whoever runs the loads."""
+        note = {"subject": subject, "reason": reason, "sample": sample or []}
+        self._fs.write_text(f"{self.root}/refused/{uuid.uuid4()}.json", json.dumps(note, ensure_ascii=False, default=str))
+
+    def refusals(self) -> list[dict]:
+        """All notes of refused input."""
+        folder = f"{self.root}/refused"
+        if not self._fs.exists(folder):
+            return []
+        return [json.loads(self._fs.read_text(path)) for path in self._fs.list_files(folder) if path.endswith(".json")]
 
     def read_table_path(self, name: str, paths: str | list[str]) -> DataFrame:
         spec = SPECS[name]
@@ -175,10 +204,22 @@ class VersionWriter:
         self.locations[name] = list(base or []) + [location]
         return self.store.read_table_path(name, self.locations[name])
 
-    def reuse(self, name: str, locations: list[str]) -> DataFrame:
+    def write_by_user(self, exposure: DataFrame, partitions: int, base: list[str] | None = None) -> None:
+        """Stores the exposures this version adds once more, arranged by user."""
+        location = f"{self.path}/{BY_USER}"
+        (
+            exposure.withColumn(USER_FOLDER, F.floor(F.col("id_usuario") / USERS_PER_FOLDER))
+            .repartitionByRange(partitions, "id_usuario")
+            .sortWithinPartitions(USER_FOLDER, "id_usuario", "fecha_notificacion_usuario")
+            .write.mode("error")
+            .partitionBy(USER_FOLDER)
+            .parquet(location)
+        )
+        self.locations[BY_USER] = list(base or []) + [location]
+
+    def reuse(self, name: str, locations: list[str]) -> None:
         """Keeps a table of an earlier version unchanged in this one."""
         self.locations[name] = list(locations)
-        return self.store.read_table_path(name, self.locations[name])
 
     def write_side(self, name: str, df: DataFrame) -> DataFrame:
         """Stores a side result of the load (statistics, drop counts) inside the version."""
@@ -187,12 +228,12 @@ class VersionWriter:
         return self.store.spark.read.parquet(location)
 
     def model(self) -> Model:
-        return Model({n: self.store.read_table_path(n, p) for n, p in self.locations.items()})
+        return self.store.model_at(self.locations)
 
     def added_model(self) -> Model:
         """Only the rows this version writes (its own folders), without earlier versions'."""
         own = {n: [p for p in paths if p.startswith(self.path + "/")] for n, paths in self.locations.items()}
-        return Model({n: self.store.read_table_path(n, p) for n, p in own.items() if p})
+        return self.store.model_at({n: p for n, p in own.items() if p})
 
     def commit(self) -> int:
         missing = [n for n in TABLE_NAMES if n not in self.locations]

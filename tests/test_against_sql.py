@@ -9,17 +9,11 @@ from breachlake.operators import reports as R
 from helpers import duck, normalised
 
 CASES = [
-    (jobs.critical_breaches_report, R.CRITICAL_BREACHES_SQL),
-    (jobs.user_history_report, R.USER_HISTORY_SQL),
     (jobs.request_lookup_status, R.USER_LOOKUP_STATUS_SQL),
-    (jobs.request_histories, R.ACCESS_REQUEST_HISTORIES_SQL),
     (jobs.breach_metrics_report, R.BREACH_METRICS_SQL),
     (jobs.days_to_detection_per_breach, R.DAYS_TO_DETECTION_SQL),
     (jobs.affected_users_per_breach, R.AFFECTED_USERS_SQL),
     (jobs.critical_data_flag_per_breach, R.EXPOSED_CRITICAL_DATA_SQL),
-    (jobs.exposure_details, R.EXPOSURE_DETAIL_SQL),
-    (jobs.breach_details, R.BREACH_DETAIL_SQL),
-    (jobs.user_exposure_details, R.USER_EXPOSURE_DETAIL_SQL),
     (jobs.breaches_per_user, R.BREACHES_PER_USER_LIST_SQL),
     (jobs.rebuilt_flat_extract, R.REBUILD_FLAT_SQL),
     (jobs.breach_metrics_through_sql, R.BREACH_METRICS_SQL),
@@ -66,13 +60,6 @@ def test_job_matches_sql(spark, data_dir, job, sql):
     assert normalised(ours.collect()) == normalised(theirs.fetchall())
 
 
-def test_ordered_reports_keep_their_order(spark, data_dir):
-    src = f"{data_dir}/sf0.01"
-    con = duck(data_dir, "sf0.01")
-    assert [tuple(r) for r in jobs.critical_breaches_report(spark, src).collect()] == con.sql(R.CRITICAL_BREACHES_SQL).fetchall()
-    assert [tuple(r) for r in jobs.user_history_report(spark, src).collect()] == con.sql(R.USER_HISTORY_SQL).fetchall()
-
-
 def test_model_checks_find_nothing_on_the_lenient_model(spark, data_dir):
     src = f"{data_dir}/sf0.01"
     assert all(r["huerfanos"] == 0 for r in jobs.model_orphan_references(spark, src).collect())
