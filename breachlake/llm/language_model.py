@@ -136,6 +136,17 @@ def _class_chances(weights: np.ndarray, prior: np.ndarray, features: np.ndarray)
     return logits
 
 
+def _sums(values: np.ndarray, starts: np.ndarray, counts: np.ndarray, short: int = 8) -> np.ndarray:
+    """Sums of consecutive rows; the many short groups are added up together, place by place."""
+    total = values[starts]
+    for place in range(1, short):
+        more = np.flatnonzero((counts > place) & (counts <= short))
+        total[more] += values[starts[more] + place]
+    for group in np.flatnonzero(counts > short).tolist():
+        total[group] = values[starts[group] : starts[group] + counts[group]].sum(0)
+    return total
+
+
 def _train(vocabulary: Vocabulary) -> Callable:
     """One pass of gradient steps over the task's texts: weights times use and use, by block of
     features, and the counts of common words as one more block."""
@@ -152,11 +163,13 @@ def _train(vocabulary: Vocabulary) -> Callable:
                     error = -_class_chances(weights, vocabulary.prior, features)
                     error[np.arange(len(wanted)), wanted] += 1
                     for k in range(features.shape[1]):
-                        order = np.argsort(features[:, k], kind="stable")
-                        own = features[order, k]
-                        starts = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                        gradient, rows = np.add.reduceat(error[order], starts), own[starts]
-                        used[rows] += np.diff(np.append(starts, len(own)))
+                        own = features[:, k].astype(np.uint16)
+                        order = np.argsort(own, kind="stable")
+                        own = own[order]
+                        starts = np.flatnonzero(np.append(True, own[1:] != own[:-1]))
+                        times, rows = np.diff(starts, append=len(own)), own[starts]
+                        gradient = _sums(error[order], starts, times)
+                        used[rows] += times
                         slopes[rows] += np.square(gradient).mean(1)
                         weights[rows] += LEARNING_RATE * gradient / np.sqrt(slopes[rows])[:, None]
         task = TaskContext.get().partitionId()
