@@ -228,6 +228,19 @@ def exposure_table(spark, source_dir):
     return published_model(spark, source_dir).exposure
 
 
+def quarantined_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Splits the extract into lines with faults of their own and clean ones, stores both, and
+    returns the faults. The clean part is an extract that loads can read."""
+    folder = f"{_work_root(spark)}/quarantine/{uuid.uuid4().hex[:12]}"
+    judged = Q.with_line_faults(flat_extract(spark, source_dir))
+    judged.withColumn("limpia", (F.size("faltas") == 0).cast("int")).write.partitionBy("limpia").parquet(f"{folder}/juzgadas")
+    stored = spark.read.parquet(f"{folder}/juzgadas")
+    stored.where("limpia = 1").drop("limpia", "faltas").write.parquet(f"{folder}/sabana.parquet")
+    aside = stored.where("limpia = 0").drop("limpia")
+    aside.write.parquet(f"{folder}/apartadas.parquet")
+    return aside.select("archivo", "linea", F.inline("faltas"))
+
+
 def user_surrogate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Dense ids for every distinct user code of the extract, in code order."""
     codes = flat_extract(spark, source_dir).select("codigo_usuario").where(F.col("codigo_usuario").isNotNull()).distinct()
@@ -321,6 +334,9 @@ rebuilt_flat_extract = _on_model(R.rebuild_flat)
 organization_exposure_volume = _on_model(R.exposure_volume_by_organization)
 sector_detection_delay = _on_model(R.detection_delay_by_sector_year)
 notification_lags = _on_model(R.notification_lag_distribution)
+impact_cube = _on_model(R.breach_impact_cube)
+data_type_pairs = _on_model(R.data_types_exposed_together)
+monthly_victims = _on_model(R.new_and_repeat_victims)
 
 
 def breach_metrics_report(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:

@@ -146,6 +146,30 @@ def profile_violations(profile: DataFrame) -> DataFrame:
     return profile.select(F.explode(F.array(*entries)).alias("_r")).select("_r.*").where(F.col("detalle").isNotNull())
 
 
+def with_line_faults(flat: DataFrame) -> DataFrame:
+    """The extract with ``faltas``: each line's own faults as (columna, falta, valor).
+
+    Faults are a missing value (``vacio``), one too long (``largo``), unparsable (``tipo``), an
+    unknown label (``etiqueta``), a malformed hash (``hash``), a measure out of bounds
+    (``rango``) and a detection before the occurrence (``orden``). Faults between lines, such as
+    repeated keys, are not looked for.
+    """
+    parsers = dict.fromkeys(INTEGER_COLUMNS, parse_integer) | dict.fromkeys(DECIMAL_COLUMNS, parse_decimal) | dict.fromkeys(DATE_COLUMNS, parse_date)
+    tests = [(c, "vacio", F.col(c).isNull()) for c in FLAT_COLUMNS]
+    tests += [(c, "largo", F.char_length(c) > width) for c, width in MAX_LENGTHS.items()]
+    tests += [(c, "tipo", F.col(c).isNotNull() & parse(c).isNull()) for c, parse in parsers.items()]
+    tests += [(c, "etiqueta", ~F.col(c).isin(list(LEVEL_LABELS))) for c in LABEL_COLUMNS]
+    tests += [
+        ("email_hash_usuario", "hash", ~is_valid_hash(F.lower("email_hash_usuario"))),
+        ("tamano_empleados_organizacion", "rango", parse_integer("tamano_empleados_organizacion") <= 0),
+        ("registros_afectados_total", "rango", parse_integer("registros_afectados_total") < 0),
+        ("costo_estimado_total", "rango", parse_decimal("costo_estimado_total") < 0),
+        ("fecha_deteccion", "orden", parse_date("fecha_deteccion") < parse_date("fecha_ocurrencia")),
+    ]
+    found = [F.when(test, F.struct(F.lit(c).alias("columna"), F.lit(fault).alias("falta"), F.col(c).alias("valor"))) for c, fault, test in tests]
+    return flat.withColumn("faltas", F.array_compact(F.array(*found)))
+
+
 def check_primary_key(flat: DataFrame) -> DataFrame:
     """Exposure keys (breach, user, data type) that more than one line carries."""
     keys = ["codigo_brecha", "codigo_usuario", "tipo_dato_expuesto"]

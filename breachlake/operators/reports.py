@@ -409,6 +409,67 @@ def detection_delay_by_sector_year(model: Model) -> DataFrame:
     )
 
 
+def breach_impact_cube(model: Model) -> DataFrame:
+    """Breaches, distinct affected users, records and estimated cost for every combination of
+    economic sector, attack vector and severity level, with all subtotals (null: any).
+
+    Breach measures and distinct users are separate rows of one input, so each breach counts
+    once whatever its number of exposures.
+    """
+    breach = breach_detail(model).select(
+        "id_brecha_seguridad",
+        "nombre_sector_economico",
+        "nombre_vector_ataque",
+        "nivel_severidad_incidente",
+        F.lit(1).alias("n"),
+        F.col("registros_afectados_total_brecha").alias("registros"),
+        F.col("costo_estimado_total_brecha").alias("costo"),
+    )
+    groups = ["nombre_sector_economico", "nombre_vector_ataque", "nivel_severidad_incidente"]
+    users = model.exposure.select("id_brecha_seguridad", "id_usuario").join(breach.select("id_brecha_seguridad", *groups), "id_brecha_seguridad")
+    rows = breach.drop("id_brecha_seguridad").unionByName(users.select(*groups, "id_usuario").distinct(), allowMissingColumns=True)
+    return rows.cube(*groups).agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("brechas"),
+        F.count_distinct("id_usuario").alias("usuarios_afectados"),
+        F.sum("registros").cast("bigint").alias("registros_afectados"),
+        F.sum("costo").cast("decimal(25,2)").alias("costo_estimado"),
+    ).where("brechas > 0")
+
+
+def data_types_exposed_together(model: Model) -> DataFrame:
+    """Per pair of data types: users for whom both leaked, and users for whom one breach leaked both.
+
+    A user's types are gathered first; the type catalogue bounds their number.
+    """
+    names = F.broadcast(model.data_type.select("id_tipo_dato_expuesto", "nombre_tipo_dato_expuesto"))
+    leaked = model.exposure.select("id_usuario", "id_brecha_seguridad", "id_tipo_dato_expuesto").join(names, "id_tipo_dato_expuesto")
+
+    def pairs(*keys: str) -> DataFrame:
+        sets = leaked.groupBy(*keys).agg(F.array_sort(F.collect_set("nombre_tipo_dato_expuesto")).alias("tipos"))
+        later = F.transform("tipos", lambda a, i: F.transform(F.filter("tipos", lambda b: b > a), lambda b: F.struct(a.alias("tipo_a"), b.alias("tipo_b"))))
+        return sets.select("id_usuario", F.inline(F.flatten(later)))
+
+    together = pairs("id_usuario").groupBy("tipo_a", "tipo_b").agg(F.count(F.lit(1)).alias("usuarios"))
+    at_once = pairs("id_usuario", "id_brecha_seguridad").distinct().groupBy("tipo_a", "tipo_b").agg(F.count(F.lit(1)).alias("usuarios_misma_brecha"))
+    return together.join(at_once, ["tipo_a", "tipo_b"], "left").na.fill(0, ["usuarios_misma_brecha"])
+
+
+def new_and_repeat_victims(model: Model) -> DataFrame:
+    """Per month of detection: exposed users, new and repeated ones, and all exposed so far.
+
+    Every month from the first to the last with an exposure has a row.
+    """
+    month = F.trunc("fecha_deteccion_brecha", "month").alias("mes")
+    exposed = model.exposure.select("id_usuario", "id_brecha_seguridad").join(model.breach.select("id_brecha_seguridad", month), "id_brecha_seguridad").select("id_usuario", "mes").distinct()
+    first = F.min("mes").over(Window.partitionBy("id_usuario"))
+    counts = exposed.select("mes", (first == F.col("mes")).alias("nuevo")).groupBy("mes").agg(F.count(F.lit(1)).alias("usuarios"), F.count_if("nuevo").alias("usuarios_nuevos"))
+    span = counts.agg(F.min("mes").alias("desde"), F.max("mes").alias("hasta")).where("desde IS NOT NULL")
+    months = span.select(F.explode(F.sequence("desde", "hasta", F.expr("INTERVAL 1 MONTH"))).alias("mes"))
+    rows = months.join(counts, "mes", "left").na.fill(0)
+    so_far = F.sum("usuarios_nuevos").over(Window.orderBy("mes"))
+    return rows.select("mes", "usuarios", "usuarios_nuevos", (F.col("usuarios") - F.col("usuarios_nuevos")).alias("usuarios_repetidos"), so_far.alias("usuarios_acumulados"))
+
+
 def rebuild_flat(model: Model) -> DataFrame:
     """The typed flat extract rebuilt from the model: one row per stored exposure."""
     org = (

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import uuid
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -85,6 +86,45 @@ def test_organizations_without_exposures_are_listed_with_zeros(spark):
     assert rows == {"Acme, S.A.": (2, 3, 0, 3, 0, 1), "Otra": (0, 0, 0, 0, 0, 0)}
 
 
+def test_impact_cube(spark):
+    cube = {tuple(r)[:3]: tuple(r)[3:] for r in R.breach_impact_cube(_two_breaches(spark)).collect()}
+    assert cube[None, None, None] == (2, 3, 1000, Decimal("2001.00"))
+    assert cube["Salud", None, 3] == (1, 2, 500, Decimal("1000.50"))
+    assert len(cube) == 12
+
+
+def test_data_types_exposed_together(spark):
+    phone = {"tipo_dato_expuesto": "Telefono", "categoria_sensibilidad_dato": "Baja"}
+    rows = [user(1), user(1, **MAIL), user(2, **MAIL), user(2, codigo_brecha="BR-0000002", **phone), user(3, **phone), user(3, **MAIL)]
+    pairs = R.data_types_exposed_together(build_in_memory(flat_rows(spark, rows))).collect()
+    assert sorted(map(tuple, pairs)) == [("Correo", "Historial Medico", 1, 1), ("Correo", "Telefono", 2, 1)]
+
+
+def test_new_and_repeat_victims(spark):
+    march = {"codigo_brecha": "BR-0000002", "fecha_deteccion": "2026-03-31"}
+    model = build_in_memory(flat_rows(spark, [user(1), user(2), user(2, **march), user(3, **march)]))
+    assert sorted(map(tuple, R.new_and_repeat_victims(model).collect())) == [
+        (dt.date(2026, 1, 1), 2, 2, 0, 2),
+        (dt.date(2026, 2, 1), 0, 0, 0, 2),
+        (dt.date(2026, 3, 1), 2, 1, 1, 3),
+    ]
+
+
+def test_line_faults(spark):
+    # Made-up lines with deliberately corrupted values.
+    rows = [user(1), user(2, fecha_deteccion="2025-01-01", severidad_incidente="Extrema", codigo_brecha=None), user(3, tamano_empleados_organizacion="0", costo_estimado_total="x" * 3, email_hash_usuario="ABC", codigo_usuario="US-00000003")]
+    faults = Q.with_line_faults(flat_rows(spark, rows)).select("linea", F.inline("faltas")).collect()
+    assert {(r.linea, r.columna, r.falta, r.valor) for r in faults} == {
+        (3, "fecha_deteccion", "orden", "2025-01-01"),
+        (3, "severidad_incidente", "etiqueta", "Extrema"),
+        (3, "codigo_brecha", "vacio", None),
+        (4, "tamano_empleados_organizacion", "rango", "0"),
+        (4, "costo_estimado_total", "tipo", "xxx"),
+        (4, "email_hash_usuario", "hash", "ABC"),
+        (4, "codigo_usuario", "largo", "US-00000003"),
+    }
+
+
 def test_checks_find_planted_violations(spark):
     model = _two_breaches(spark)
 
