@@ -16,6 +16,7 @@ Scale notes:
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -42,25 +43,64 @@ EXPOSURE_KEY = ["codigo_brecha", "codigo_usuario", "tipo_dato_expuesto"]
 LINE_KEYS = ["nombre_organizacion", "codigo_brecha", "codigo_usuario", "tipo_dato_expuesto"]
 
 
+#: Parsed companions of the extract's typed and labelled columns.
+_PARSED = {
+    "_size": (parse_integer, "tamano_empleados_organizacion"),
+    "_occurred": (parse_date, "fecha_ocurrencia"),
+    "_detected": (parse_date, "fecha_deteccion"),
+    "_severity": (label_level, "severidad_incidente"),
+    "_records": (parse_integer, "registros_afectados_total"),
+    "_cost": (parse_decimal, "costo_estimado_total"),
+    "_hash": (F.lower, "email_hash_usuario"),
+    "_registered": (parse_date, "fecha_registro_usuario"),
+    "_sensitivity": (label_level, "categoria_sensibilidad_dato"),
+    "_notified": (parse_date, "fecha_notificacion_usuario"),
+}
+
+
 def typed_flat(flat: DataFrame) -> DataFrame:
-    """The staged extract with parsed companions of its typed and labelled columns.
+    """The extract, or some of its columns, with parsed companions of those present.
 
     Parsed columns are prefixed with ``_``; the text columns stay as given. Nothing is
     evaluated until a builder selects what it needs.
     """
-    return flat.select(
-        "*",
-        parse_integer("tamano_empleados_organizacion").alias("_size"),
-        parse_date("fecha_ocurrencia").alias("_occurred"),
-        parse_date("fecha_deteccion").alias("_detected"),
-        label_level("severidad_incidente").alias("_severity"),
-        parse_integer("registros_afectados_total").alias("_records"),
-        parse_decimal("costo_estimado_total").alias("_cost"),
-        F.lower("email_hash_usuario").alias("_hash"),
-        parse_date("fecha_registro_usuario").alias("_registered"),
-        label_level("categoria_sensibilidad_dato").alias("_sensitivity"),
-        parse_date("fecha_notificacion_usuario").alias("_notified"),
-    )
+    return flat.select("*", *(parse(source).alias(name) for name, (parse, source) in _PARSED.items() if source in flat.columns))
+
+
+@dataclass
+class ExtractValues:
+    """What an extract says of each kind of entity, without its repetitions.
+
+    An extract repeats organisation, breach and user on every line. These tables hold each
+    combination of their attributes once, so the builders and checks of catalogues and entities
+    needn't read the extract again.
+    """
+
+    organizations: DataFrame
+    breaches: DataFrame
+    users: DataFrame
+    data_types: DataFrame
+
+    @property
+    def countries(self) -> DataFrame:
+        return self.organizations.select("pais_organizacion").unionByName(self.users.select("pais_residencia_usuario"), allowMissingColumns=True)
+
+
+VALUE_COLUMNS = {
+    "organizations": ["nombre_organizacion", "sector_organizacion", "pais_organizacion", "tamano_empleados_organizacion"],
+    "breaches": [
+        "codigo_brecha",
+        "nombre_organizacion",
+        "vector_ataque",
+        "severidad_incidente",
+        "fecha_ocurrencia",
+        "fecha_deteccion",
+        "registros_afectados_total",
+        "costo_estimado_total",
+    ],
+    "users": ["codigo_usuario", "pseudonimo_usuario", "email_hash_usuario", "pais_residencia_usuario", "nombre_organizacion", "fecha_registro_usuario"],
+    "data_types": ["tipo_dato_expuesto", "categoria_sensibilidad_dato"],
+}
 
 
 # --- catalogues -----------------------------------------------------------------------------

@@ -70,7 +70,15 @@ def _run_gates(checks: list[tuple[str, str, DataFrame]], sample: int = 10) -> No
         raise LoadRejected(gate, message, [r["_row"] for r in found if r["_gate"] == first])
 
 
-def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
+def extract_values(flat: DataFrame) -> N.ExtractValues:
+    """The extract's distinct organisations, breaches, users and data types, stored for reuse."""
+    checkpoint_root(flat.sparkSession)
+    names = list(N.VALUE_COLUMNS)
+    stored = _in_parallel(*(lambda c=N.VALUE_COLUMNS[name]: flat.select(c).distinct().checkpoint() for name in names))
+    return N.ExtractValues(**dict(zip(names, stored, strict=True)))
+
+
+def extract_gates(flat: DataFrame, mode: str = "lenient", values: N.ExtractValues | None = None) -> None:
     """Refuses an extract that no model may be built from; strict mode refuses any fault.
 
     All gates run as one job; unknown labels come first in the report and are listed in full.
@@ -96,8 +104,8 @@ def extract_gates(flat: DataFrame, mode: str = "lenient") -> None:
         ("check_detection_order", "detected before occurring", profile_gate("order")),
         ("check_max_length", "values over their width", profile_gate("len")),
         ("check_email_hash", "hashes not 32 hex digits", profile_gate("hash")),
-        ("check_unique", "pseudonym or hash claimed by two user codes", Q.check_unique(flat)),
-        ("dim_data_type", "data type with two sensitivity levels", Q.data_type_conflicts(flat)),
+        ("check_unique", "pseudonym or hash claimed by two user codes", Q.check_unique(values.users if values else flat)),
+        ("dim_data_type", "data type with two sensitivity levels", Q.data_type_conflicts(values.data_types if values else flat)),
     ]
     _run_gates(checks)
 
@@ -179,7 +187,8 @@ def load_model(
     base_manifest = store.manifest(base_version) if base_version is not None else {}
     base = store.read(base_version) if base_version is not None else None
 
-    extract_gates(flat, mode)
+    values = extract_values(flat)
+    extract_gates(flat, mode, values)
     writer = store.new_version()
 
     def put(name: str, fresh: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
@@ -190,19 +199,19 @@ def load_model(
 
     # Tables of one level depend only on earlier levels, so their jobs run concurrently.
     sector, country, vector, severity, sensitivity = _in_parallel(
-        lambda: put("sector_economico", N.dim_sector(flat, old("sector_economico"))),
-        lambda: put("pais", N.dim_country(flat, old("pais"))),
-        lambda: put("vector_ataque", N.dim_attack_vector(flat, old("vector_ataque"))),
-        lambda: put("severidad_incidente", N.dim_severity(flat, old("severidad_incidente"))),
-        lambda: put("categoria_sensibilidad", N.dim_sensitivity(flat, old("categoria_sensibilidad"))),
+        lambda: put("sector_economico", N.dim_sector(values.organizations, old("sector_economico"))),
+        lambda: put("pais", N.dim_country(values.countries, old("pais"))),
+        lambda: put("vector_ataque", N.dim_attack_vector(values.breaches, old("vector_ataque"))),
+        lambda: put("severidad_incidente", N.dim_severity(values.breaches, old("severidad_incidente"))),
+        lambda: put("categoria_sensibilidad", N.dim_sensitivity(values.data_types, old("categoria_sensibilidad"))),
     )
     data_type, organization = _in_parallel(
-        lambda: put("tipo_dato_expuesto", N.dim_data_type(flat, sensitivity, old("tipo_dato_expuesto"))),
-        lambda: put("organizacion", N.entity_organization(flat, sector, country, old("organizacion"))),
+        lambda: put("tipo_dato_expuesto", N.dim_data_type(values.data_types, sensitivity, old("tipo_dato_expuesto"))),
+        lambda: put("organizacion", N.entity_organization(values.organizations, sector, country, old("organizacion"))),
     )
     breach, user = _in_parallel(
-        lambda: put("brecha_seguridad", N.entity_breach(flat, organization, vector, severity, old("brecha_seguridad"))),
-        lambda: put("usuario", N.entity_user(flat, organization, country, old("usuario"))),
+        lambda: put("brecha_seguridad", N.entity_breach(values.breaches, organization, vector, severity, old("brecha_seguridad"))),
+        lambda: put("usuario", N.entity_user(values.users, organization, country, old("usuario"))),
     )
 
     # Stored before use: the gate, the drop report and the table all read it.
