@@ -26,11 +26,11 @@ MIN_GROUP = 100
 FENCE = 4.0
 SKETCH_K = 800
 
-#: Share of a text that each measure may differ from its group's quartile in any case.
-MEASURES = {"symbol_share": 0.03, "duplicate_line_share": 0.25, "repeated_share": 0.1, "word_length": 2.0}
+#: Measures with learned thresholds, and how far each may lie above its group's quartile in any case.
+MEASURES = {"symbol_share": 0.03, "duplicate_line_share": 0.25, "word_length": 5.0}
 
 _SYMBOL = np.zeros(256, bool)
-_SYMBOL[list(b"[#*$%&|<>]"[1:-1])] = True
+_SYMBOL[list(b"#*$%&|<>")] = True
 _WORD_SPACE = " \t\n\v\f\r"
 
 
@@ -98,7 +98,6 @@ def _shares() -> dict[str, Column]:
     return {
         "symbol_share": F.col("n_symbols") / chars,
         "duplicate_line_share": F.col("n_dup_lines") / words,
-        "repeated_share": F.col("n_repeat_words") / words,
         "word_length": F.col("word_chars") / words,
     }
 
