@@ -248,6 +248,14 @@ def load_model(
         sketches = writer.write_side("sketches", sketches)
         return writer.write_side("statistics", statistics_from_sketches(sketches))
 
+    def refresh_counts() -> DataFrame:
+        stored_path = f"{store.version_path(base_version)}/_counts" if base_version is not None else None
+        counts = row_counts(new_rows)
+        if added is not None:
+            stored = spark.read.parquet(stored_path) if store.has(stored_path) else row_counts(base)
+            counts = stored.unionByName(counts).groupBy("tabla").agg(F.sum("registros").alias("registros"))
+        return writer.write_side("counts", counts)
+
     # A base version without the copy by user gets a whole one.
     stored_by_user = base_manifest.get(BY_USER)
     uncopied = model.exposure if base is not None and stored_by_user is None else new_rows.exposure
@@ -255,7 +263,7 @@ def load_model(
         lambda: writer.write_by_user(uncopied, parts, stored_by_user),
         lambda: model_gates(model, added),
         refresh_statistics,
-        lambda: writer.write_side("counts", row_counts(model)),
+        refresh_counts,
     )
     version = writer.commit()
     return LoadOutcome(version, writer.model(), counts, drops, statistics)

@@ -42,6 +42,10 @@ def test_layout_pruning_is_visible_in_plans(spark, data_dir, scratch):
     joined = by_type.join(critical, "id_tipo_dato_expuesto", "left_semi")
     joined.collect()
     assert "dynamicpruning" in joined._jdf.queryExecution().executedPlan().toString().lower() or "PartitionFilters: [isnotnull(id_tipo_dato_expuesto" in _plan(joined)
+    split = model.with_table("brecha_usuario_tipo_dato", by_type)
+    for report in (R.exposed_critical_data(split), R.critical_breaches(split, "2026-09-22")):
+        report.collect()
+        assert "dynamicpruning" in _plan(report).lower()
     by_breach = L.layout_by_breach(model.exposure, f"{scratch}/by-breach-{uuid.uuid4().hex[:8]}")
     counts = by_breach.groupBy("id_brecha_seguridad").agg(F.count_distinct("id_usuario"))
     assert "Exchange" not in _plan(counts)
