@@ -4,7 +4,8 @@ MinHash signatures are cut into bands; texts that agree on a band meet in a buck
 first compared with its buckets' first texts only, which joins most classes. Texts that met the
 same first text but are still in different classes are then compared in blocks of bounded size;
 a block reports no more links than it takes to join its texts. Every link is verified on the full
-shingle sets.
+shingle sets. Last, the links of each text are counted among all texts of its class, again in blocks,
+which return one number for each text and no pairs.
 """
 
 from __future__ import annotations
@@ -96,8 +97,8 @@ def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return joined.mapInArrow(_compare, "a bigint, b bigint, similarity double").where(F.col("similarity") >= SIMILARITY)
 
 
-def _joining_pairs(sets: list[np.ndarray], components: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Similar pairs that join the components of these sets, none that earlier pairs imply."""
+def _similar(sets: list[np.ndarray]) -> np.ndarray:
+    """Which of these sets are similar, as a square table."""
     size = np.array([len(s) for s in sets])
     value, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rows, shared = np.repeat(np.arange(len(sets)), size), np.zeros((len(sets), len(sets)), np.float32)
@@ -109,42 +110,73 @@ def _joining_pairs(sets: list[np.ndarray], components: np.ndarray) -> Iterator[t
         holds = np.zeros((len(sets), 4096), np.float32)
         holds[rows[a:b], column[a:b] - start] = 1
         shared += holds @ holds.T
-    similar = shared >= SIMILARITY * (size[:, None] + size - shared)
+    return shared >= SIMILARITY * (size[:, None] + size - shared)
+
+
+def _joining_pairs(sets: list[np.ndarray], components: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Similar pairs that join the components of these sets, none that earlier pairs imply."""
     joined = components.copy()
-    for x, y in zip(*np.nonzero(np.triu(similar & (components[:, None] != components), 1)), strict=True):
+    for x, y in zip(*np.nonzero(np.triu(_similar(sets) & (components[:, None] != components), 1)), strict=True):
         if joined[x] != joined[y]:
             joined[joined == joined[y]] = joined[x]
             yield int(x), int(y)
 
 
-def _link_blocks(rows: pa.Table) -> pa.Table:
+def _split_blocks(rows: pa.Table) -> tuple[pa.Table, list[np.ndarray], list[tuple[int, int]]]:
+    """The rows sorted by block, their shingle sets, and the bounds of blocks with several texts."""
     rows = rows.sort_by([("leader", "ascending"), ("i", "ascending"), ("j", "ascending")])
     keys = np.column_stack([rows.column(name).to_numpy() for name in ("leader", "i", "j")])
-    text, component = rows.column("text").to_numpy(), rows.column("component").to_numpy()
     sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in rows.column("shingles")]
-    bounds = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)]))
-    found = [(text[a + x], text[a + y]) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1 for x, y in _joining_pairs(sets[a:b], component[a:b])]
+    bounds = np.concatenate(([0], np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1, [len(keys)])).tolist()
+    return rows, sets, [(a, b) for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b - a > 1]
+
+
+def _link_blocks(rows: pa.Table) -> pa.Table:
+    rows, sets, blocks = _split_blocks(rows)
+    text, component = rows.column("text").to_numpy(), rows.column("component").to_numpy()
+    found = [(text[a + x], text[a + y]) for a, b in blocks for x, y in _joining_pairs(sets[a:b], component[a:b])]
     one, other = np.array(found, np.int64).reshape(-1, 2).T
     return pa.table({"a": np.minimum(one, other), "b": np.maximum(one, other)})
 
 
-def _link_in_blocks(texts: DataFrame, sets: DataFrame) -> DataFrame:
-    """Links between texts of the same leader in different components; size: texts of the leader."""
+def _count_blocks(rows: pa.Table) -> pa.Table:
+    rows, sets, blocks = _split_blocks(rows)
+    own, i, j = (rows.column(name).to_numpy() for name in ("own", "i", "j"))
+    similar = np.zeros(len(own), np.int64)
+    for a, b in blocks:
+        # Two texts of one half are counted in that half's own block only.
+        counted = own[a:b, None] != own[a:b] if i[a] != j[a] else ~np.eye(b - a, dtype=bool)
+        similar[a:b] = (_similar(sets[a:b]) & counted).sum(1)
+    return pa.table({"text": rows.column("text"), "similar": similar})
+
+
+def _in_blocks(texts: DataFrame, sets: DataFrame, work: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Run work on blocks in which any two texts of a leader meet; size: texts of the leader."""
     halves = F.ceil(F.col("size") / BLOCK_TEXTS)
     own = F.pmod(F.xxhash64("text"), halves)
     blocks = texts.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), halves - 1)))
-    paired = blocks.select("leader", "text", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).checkpoint()
+    paired = blocks.select("leader", "text", "component", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).checkpoint()
     groups = paired.count() // (2 * BLOCK_TEXTS) + 1
     filled = paired.join(sets, F.col("text") == F.col("content")).drop("content").withColumn("group", F.pmod(F.xxhash64("leader", "i", "j"), F.lit(groups)))
-    return filled.groupBy("group").applyInArrow(_link_blocks, "a bigint, b bigint").distinct()
+    return filled.groupBy("group").applyInArrow(work, schema)
+
+
+def _count_links(classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per text, the other texts of its class that are similar to it."""
+    sizes = classes.groupBy(F.col("component").alias("leader")).agg(F.count(F.lit(1)).alias("size"))
+    placed = classes.join(sizes, F.col("component") == F.col("leader")).select("leader", F.col("node").alias("text"), "component", "size")
+    # Two texts that form a class are linked.
+    pairs = placed.where("size = 2").select("text", F.lit(1).cast("bigint").alias("similar"))
+    counted = _in_blocks(placed.where("size > 2"), sets, _count_blocks, "text bigint, similar bigint")
+    return pairs.union(counted).groupBy(F.col("text").alias("_linked")).agg(F.sum("similar").alias("similar"))
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, class_id and n_links.
 
     Documents are in one class if a chain of links joins them; class_id is the smallest doc_id in
-    it. n_links counts a document's exact copies and the other texts it was compared with and
-    found similar to; pairs inside a class that other links already imply are not expanded.
+    it. n_links counts a document's exact copies and all different texts of its class that are
+    similar to it, each once however many copies it has.
     Letter case and white space don't matter. A text of under five words counts as one shingle.
     Null texts and texts without words are alone in their class, with no links.
     """
@@ -169,12 +201,12 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     # Texts that met the same first text but are still in different classes.
     placed = pairs.join(classes, F.col("b") == F.col("node"), "left").select(F.col("a").alias("leader"), F.col("b").alias("text"), F.coalesce("component", "b").alias("component"))
     mixed = placed.groupBy(F.col("leader").alias("_leader")).agg(F.count(F.lit(1)).alias("size"), F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    more = _link_in_blocks(placed.join(mixed, F.col("leader") == F.col("_leader")).select("leader", "text", "component", "size"), sets).checkpoint()
+    open_texts = placed.join(mixed, F.col("leader") == F.col("_leader")).select("leader", "text", "component", "size")
+    more = _in_blocks(open_texts, sets, _link_blocks, "a bigint, b bigint").distinct().checkpoint()
     if more.limit(1).count():
-        links = links.union(more).distinct()
-        classes = connected_components(links)
+        classes = connected_components(links.union(more).distinct())
 
-    linked = links.select("a").union(links.select("b")).groupBy(F.col("a").alias("_linked")).agg(F.count(F.lit(1)).alias("similar"))
+    linked = _count_links(classes, sets)
     placed_texts = (
         texts.select("content", "copies", "first_id")
         .join(classes, F.col("content") == F.col("node"), "left")
