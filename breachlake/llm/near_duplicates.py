@@ -66,7 +66,7 @@ def _sign(bands: int, rows: int) -> Callable:
                     content = totals(mix(runs ^ mix(at.astype(np.uint64))).view(np.int64), bounds)
                 empty = np.diff(bounds) == 0
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(part.num_rows + 1, dtype=np.int32) * bands), pa.array(keys.ravel()))
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "content": pa.array(content, mask=empty), "bands": lists})
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "text_key": part.column("text_key"), "content": pa.array(content, mask=empty), "bands": lists})
 
     return sign
 
@@ -182,19 +182,19 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     checkpoint_root(docs.sparkSession)
     bands, rows = choose_bands(SIMILARITY, RECALL)
-    keys = docs.select("doc_id", "text")
+    keys = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    signed = keys.mapInArrow(_sign(bands, rows), f"doc_id {id_type}, content bigint, bands array<bigint>").checkpoint()
-    texts = signed.where("content IS NOT NULL").groupBy("content").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.first("bands").alias("bands"))
+    signed = keys.mapInArrow(_sign(bands, rows), f"doc_id {id_type}, text_key bigint, content bigint, bands array<bigint>").checkpoint()
+    texts = signed.where("content IS NOT NULL").groupBy("content").agg(F.count(F.lit(1)).alias("copies"), F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("shown"), F.first("bands").alias("bands"))
     buckets = texts.select("content", F.explode("bands").alias("bucket"))
     leaders = buckets.groupBy(F.col("bucket").alias("_bucket")).agg(F.min("content").alias("leader"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = buckets.join(leaders, F.col("bucket") == F.col("_bucket")).where("content != leader").select("bucket", "content", "leader").checkpoint()
     pairs = met.select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct()
 
-    # One document stands for each text that has to be compared.
+    # One document stands for each text that has to be compared. Ids may be missing or repeat with another text.
     wanted = met.select("content").union(met.select("leader")).distinct().withColumnRenamed("content", "_content")
-    chosen = texts.join(wanted, F.col("content") == F.col("_content")).select(F.col("first_id").alias("_id"), "content")
-    sets = keys.join(chosen, F.col("doc_id") == F.col("_id")).select("content", "text").mapInArrow(_shingle_sets, "content bigint, shingles binary").dropDuplicates(["content"]).checkpoint()
+    chosen = texts.join(wanted, F.col("content") == F.col("_content")).select(F.col("shown.doc_id").alias("_id"), F.col("shown.text_key").alias("_key"), "content")
+    sets = keys.join(chosen, (F.col("text_key") == F.col("_key")) & F.col("doc_id").eqNullSafe(F.col("_id"))).select("content", "text").mapInArrow(_shingle_sets, "content bigint, shingles binary").dropDuplicates(["content"]).checkpoint()
     links = _verify(pairs, sets).select("a", "b").checkpoint()
     classes = connected_components(links)
 
