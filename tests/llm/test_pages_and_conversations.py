@@ -58,6 +58,21 @@ def test_conversations_follow_their_quotations(spark):
     }
 
 
+def test_partial_quotations_find_their_original(spark):
+    # Made-up mails; which conversation they belong to is not known.
+    mails = [
+        (50, "ann", "Hello all.\n\nThe boat leaves at nine. Bring a coat.\n\nWho takes the dog?"),
+        (51, "eve", "Hello all.\n\nThe shop is closed today."),
+        (40, "bob", "> Who takes the dog?\nI do."),
+        (30, "cy", "> Hello all.\n>\n> The boat leaves\n> at nine.\n> [...]\nToo early."),
+        (20, "dee", ">> Who takes the dog?\n> I do.\nThanks."),
+        (10, "fay", "> Hello all.\n> Nobody wrote this long line of text.\nA quotation from elsewhere"),
+    ]
+    rows = [(None, *mail) for mail in mails]
+    found = quotations.rebuild_conversations(spark.createDataFrame(rows, "conv_id bigint, message_id bigint, role string, text string")).collect()
+    assert {r.message_id: (r.first_id, r.parent_id) for r in found} == {50: (50, None), 51: (51, None), 40: (50, 50), 30: (50, 50), 20: (50, 40), 10: (10, None)}
+
+
 def test_pipeline_stages_act_on_planted_documents(spark, make_docs, prose, scratch, documents, labels):
     import corpus_pipeline
 
