@@ -9,7 +9,7 @@ items count as leaked only if the passage holds both their question and their an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -56,16 +56,43 @@ def _starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1]))) if len(sorted_keys) else np.zeros(0, np.int64)
 
 
-def build_index(texts: list[str]) -> ItemIndex:
-    """Index item texts; each has at least one word."""
+@dataclass
+class ItemStatistics:
+    """What scores depend on besides the item itself, over all items."""
+
+    n_items: int
+    n_words: int
+    longest: int
+    hashes: np.ndarray  # of the terms, ascending
+    found_in: np.ndarray  # items with each term
+
+
+def item_statistics(parts: Iterable[list[str]]) -> ItemStatistics:
+    """Statistics of all items, given in parts."""
+    found = ItemStatistics(0, 0, 0, np.zeros(0, np.uint64), np.zeros(0, np.int64))
+    for texts in parts:
+        words = split_words(pa.array(texts, pa.string()), lower=True, letters_only=True)
+        terms, term = np.unique(words.hashes, return_inverse=True)
+        in_items = np.bincount(np.unique(term * len(texts) + words.text_of_word()) // max(1, len(texts)), minlength=len(terms))
+        hashes, place = np.unique(np.concatenate((found.hashes, terms)), return_inverse=True)
+        found_in = np.zeros(len(hashes), np.int64)
+        np.add.at(found_in, place, np.concatenate((found.found_in, in_items)))
+        longest = max(found.longest, int(np.diff(words.first).max(initial=0)))
+        found = ItemStatistics(found.n_items + len(texts), found.n_words + len(words.hashes), longest, hashes, found_in)
+    return found
+
+
+def build_index(texts: list[str], statistics: ItemStatistics | None = None) -> ItemIndex:
+    """Index item texts; each has at least one word. statistics: of all items, if these are a part."""
+    statistics = statistics or item_statistics([texts])
     words = split_words(pa.array(texts, pa.string()), lower=True, letters_only=True)
     length = np.diff(words.first)
     hashes, term = np.unique(words.hashes, return_inverse=True)
     pair, times = np.unique(term * len(texts) + words.text_of_word(), return_counts=True)
     term, item = pair // len(texts), pair % len(texts)
-    found_in = np.bincount(term, minlength=len(hashes))
-    weight = np.log1p((len(texts) - found_in + 0.5) / (found_in + 0.5))
-    impact = weight[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] / length.mean()))
+    found_in = statistics.found_in[np.searchsorted(statistics.hashes, hashes)]
+    weight = np.log1p((statistics.n_items - found_in + 0.5) / (found_in + 0.5))
+    impact = weight[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] * statistics.n_items / statistics.n_words))
     impact /= np.bincount(item, impact, len(texts))[item]
     highest = np.zeros(len(hashes))
     np.maximum.at(highest, term, impact)
@@ -77,7 +104,7 @@ def build_index(texts: list[str]) -> ItemIndex:
     keys = term * n_blocks + item // BLOCK_ITEMS
     starts = _starts(keys)
     blocks = keys[starts]
-    return ItemIndex(hashes, number, np.sort(highest), blocks, np.maximum.reduceat(impact, starts), np.append(starts, len(keys)), np.searchsorted(blocks, np.arange(len(hashes) + 1) * n_blocks), item, impact, n_blocks, 2 * int(length.max()))
+    return ItemIndex(hashes, number, np.sort(highest), blocks, np.maximum.reduceat(impact, starts), np.append(starts, len(keys)), np.searchsorted(blocks, np.arange(len(hashes) + 1) * n_blocks), item, impact, n_blocks, 2 * statistics.longest)
 
 
 def retrieve(index: ItemIndex, passage: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,11 +210,17 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     usable = items.where(F.col("text").rlike(r"[0-9A-Za-z]|[^\x00-\x7F]")).select("item_id", "text")
     shards = max(1, -(-usable.count() // MAX_INDEX_ITEMS))
     texts, found = docs.select("doc_id", "text"), None
+
+    def read(shard: int) -> pa.Table:
+        return usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).orderBy("item_id", "text").toArrow()
+
+    # Scores must not depend on how the items are split.
+    statistics = item_statistics(read(shard).column("text").to_pylist() for shard in range(shards)) if shards > 1 else None
     for shard in range(shards):
-        part = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == shard).orderBy("item_id", "text").toArrow()
+        part = read(shard)
         if part.num_rows:
             listed = part.column("text").to_pylist()
             parts = [[_part_hashes(side) for side in question_and_answer(text)] for text in listed]
-            leaks = texts.mapInArrow(_search(build_index(listed), part.column("item_id").combine_chunks(), parts), schema)
+            leaks = texts.mapInArrow(_search(build_index(listed, statistics), part.column("item_id").combine_chunks(), parts), schema)
             found = found.union(leaks) if found else leaks
     return found or docs.sparkSession.createDataFrame([], schema)
