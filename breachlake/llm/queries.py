@@ -7,7 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlake.llm import decontamination, html_text, language_model, near_duplicates, packing, passages, quality, rules, toxicity
+from breachlake.llm import (
+    decontamination,
+    divergence,
+    filter_orders,
+    html_text,
+    language_model,
+    licenses,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    rules,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,3 +77,43 @@ def page_main_text(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document; a seventh of the documents is held out of training."""
     return language_model.score_texts(_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Distances between the sources of each language, and the terms typical of each source."""
+    return divergence.audit_divergence(_table(spark, folder, "documents"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses that each document names or quotes, and where it names them."""
+    found = licenses.scan_licenses(_table(spark, folder, "documents"))
+    named = F.array_distinct("phrases.label")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("bigint").alias("n_base"),
+        F.array_min("phrases.place").cast("bigint").alias("first_word"),
+        F.array_max("phrases.place").cast("bigint").alias("last_word"),
+        F.array_join(F.array_sort(named), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(named, "notice_labels")), ",").alias("labels"),
+        F.col("covered").alias("score"),
+    )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language under every order of the filters."""
+    marks = _table(spark, folder, "labels").groupBy(F.col("doc_id").alias("_of")).agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("lang"))
+    judged = filter_orders.judge_texts(docs).join(marks, F.col("doc_id") == F.col("_of"), "left")
+    return filter_orders.audit_filter_orders(judged, "lang", filter_orders.TEXT_FILTERS, ["good", "toxic"]).select(
+        "part",
+        "filter_order",
+        "step",
+        "kept",
+        "removed",
+        "redundant",
+        "unique_fails",
+        F.col("lost_good").alias("good_lost"),
+        F.col("lost_toxic").alias("toxic_lost"),
+        "shapley",
+    )
