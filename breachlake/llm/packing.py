@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +28,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 def load_tokenizer(path: str) -> tiktoken.Encoding:
     """A byte-level BPE tokenizer file as a tiktoken encoding, which gives the same ids much faster.
 
-    The strings of special tokens in a text are ordinary text.
+    As in the tokenizers library, the string of a special token in a text gives that token.
     """
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
@@ -36,9 +36,9 @@ def load_tokenizer(path: str) -> tiktoken.Encoding:
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in set(printable)]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    special = {token["content"] for token in spec["added_tokens"]}
+    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
     ranks = {bytes(byte_of[c] for c in piece): rank for piece, rank in spec["model"]["vocab"].items() if piece not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +65,7 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
 
 def _pack_group(tokenizer: str, capacity: int) -> Callable[[pa.Table], pa.Table]:
     def pack(group: pa.Table) -> pa.Table:
-        encode = load_tokenizer(tokenizer).encode_ordinary
+        encode = partial(load_tokenizer(tokenizer).encode, allowed_special="all")
         doc, start, length, total, ids = [], [], [], [], []
         for row, text in enumerate(group.column("text")):
             tokens = np.array([*encode(text.as_py() or ""), END_ID], "<u4")

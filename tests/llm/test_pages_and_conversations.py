@@ -97,3 +97,20 @@ def test_pipeline_stages_act_on_planted_documents(spark, make_docs, prose, scrat
     cut = spark.read.parquet(f"{folder}/repeated_passages").where(f"doc_id in ({10**9 + 3}, {10**9 + 4})").collect()
     assert sum(passage in r.text for r in cut) == 1 and all(r.n_chars == len(r.text) for r in cut)
     assert kept[3] == kept[2] - {5} and kept[4] == kept[3]
+
+
+def test_rows_keep_their_numbers_when_the_cluster_changes(spark, make_docs, scratch):
+    import corpus_pipeline
+
+    folder = f"{scratch}/numbered-{uuid.uuid4().hex}"
+    make_docs([f"text {i}" for i in range(3000)]).repartition(3).write.option("parquet.block.size", 4096).parquet(folder)
+    numbers = []
+    try:
+        for cores in (2, 6, 11):
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", cores)
+            spark.conf.set("spark.sql.files.openCostInBytes", 1)
+            numbers.append({r.doc_id: r.text for r in corpus_pipeline._numbered(spark.read.parquet(folder)).collect()})
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert len(numbers[0]) == 3000 and numbers[0] == numbers[1] == numbers[2]
