@@ -16,3 +16,7 @@ class LoadRejected(Exception):
         if self.details:
             text += " e.g. " + "; ".join(str(d) for d in self.details[:10])
         super().__init__(text)
+
+
+class VersionConflict(RuntimeError):
+    """Another load published the version that this one was about to publish."""

@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from breachlake.operators import normalize as N
 from breachlake.operators import quality as Q
 from breachlake.operators import reports as R
 from breachlake.plans import load as P
+from breachlake.plans import maintenance as M
 from breachlake.schema import Model
 from breachlake.sources.delivery import header_check, parse_delivery_lines
 from breachlake.sources.flat import read_staged_flat
@@ -36,7 +38,7 @@ REPORT_DATE = dt.date(2026, 9, 22)
 SAMPLE_USER = "US-0000001"
 
 # Raised when load rules or the stored layout change, so that reports load the extract anew.
-RULES_VERSION = 2
+RULES_VERSION = 3
 
 COUNTS_SCHEMA = StructType([StructField("tabla", StringType()), StructField("registros", LongType())])
 
@@ -81,6 +83,17 @@ def shared_model_store(spark: SparkSession, source_dir: str) -> ModelStore:
     return store
 
 
+def shared_appended_store(spark: SparkSession, source_dir: str) -> ModelStore:
+    """The store of the extract's model (version 1) with this folder's delivery appended (version 2)."""
+    sources = "-".join(_fingerprint(spark, f"{source_dir}/{name}.parquet") for name in ("sabana", "sabana_lineas"))
+    store = ModelStore(spark, f"{_work_root(spark)}/models/{sources}")
+    if store.current_version() is None:
+        start_from_published(store, shared_model_store(spark, source_dir))
+    if store.current_version() == 1:
+        _append_delivery_lines(store, delivery_lines(spark, source_dir))
+    return store
+
+
 def published_model(spark: SparkSession, source_dir: str) -> Model:
     """The committed lenient model of this folder's extract."""
     return shared_model_store(spark, source_dir).read()
@@ -128,33 +141,84 @@ def publish_validated_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lenient_drop_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines that lenient loading left out of the exposure table, per reason."""
-    store = shared_model_store(spark, source_dir)
-    return spark.read.parquet(f"{store.version_path(store.committed_versions()[0])}/_drops")
+    return shared_model_store(spark, source_dir).read_side("drops")
 
 
 def append_delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Appends the later delivery to a copy of the published model; counts after the append."""
-    base = shared_model_store(spark, source_dir)
     store = fresh_store(spark, "append")
-    start_from_published(store, base)
-    lines = delivery_lines(spark, source_dir)
+    start_from_published(store, shared_model_store(spark, source_dir))
+    _append_delivery_lines(store, delivery_lines(spark, source_dir))
+    return P.version_counts(store)
+
+
+def _append_delivery_lines(store: ModelStore, lines: DataFrame) -> None:
     _require_headers(lines)
     P.append_delivery(store, parse_delivery_lines(lines))
-    return P.version_counts(store)
+
+
+def _deliveries(lines: DataFrame) -> list[DataFrame]:
+    """The lines of each delivered file, in name order."""
+    names = sorted(row[0] for row in lines.select("archivo").distinct().collect())
+    return [lines.where(F.col("archivo") == name) for name in names]
+
+
+def pending_line_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines set aside by the first load or by the delivery's append, and whether they are stored by now."""
+    return P.pending_lines(shared_appended_store(spark, source_dir))
+
+
+def compacted_model_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends each delivered file as a version of its own, then compacts the model."""
+    store = fresh_store(spark, "compact")
+    start_from_published(store, shared_model_store(spark, source_dir))
+    for lines in _deliveries(delivery_lines(spark, source_dir)):
+        _append_delivery_lines(store, lines)
+    before = M.folder_counts(store)
+    M.compact(store)
+    after = M.folder_counts(store)
+    folders = spark.createDataFrame([(name, before[name], after[name]) for name in before], "tabla string, carpetas_antes bigint, carpetas_despues bigint")
+    return P.row_counts(store.read()).join(folders, "tabla").select("tabla", "registros", "carpetas_antes", "carpetas_despues")
+
+
+def concurrent_delivery_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Appends every delivered file by a load of its own, all at the same time."""
+    store = fresh_store(spark, "concurrent")
+    start_from_published(store, shared_model_store(spark, source_dir))
+    deliveries = _deliveries(delivery_lines(spark, source_dir))
+    with ThreadPoolExecutor(min(len(deliveries), 8) or 1) as loads:
+        list(loads.map(lambda lines: _append_delivery_lines(ModelStore(spark, store.root), lines), deliveries))
+    return P.row_counts(store.read())
+
+
+def corrected_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Brings the appended model up to the latest values of extract and delivery; what changed."""
+    store = fresh_store(spark, "correct")
+    start_from_published(store, shared_appended_store(spark, source_dir))
+    lines = flat_extract(spark, source_dir).unionByName(delivery_records(spark, source_dir))
+    return M.apply_corrections(store, lines)
+
+
+def erased_user_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Erases the requested users from a copy of the model, then appends the delivery without them."""
+    store = fresh_store(spark, "erase")
+    M.copy_version(shared_model_store(spark, source_dir), store)
+    erased = M.erase_users(store, access_requests(spark, source_dir))
+    _append_delivery_lines(store, delivery_lines(spark, source_dir))
+    return erased.join(P.version_counts(store), "tabla")
+
+
+def delivery_impact_per_breach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breaches that the delivery added or enlarged."""
+    store = shared_appended_store(spark, source_dir)
+    return R.delivery_impact(store.read(1), store.read(2))
 
 
 def start_from_published(store: ModelStore, base: ModelStore) -> None:
     """Makes the base's current version the first version of ``store`` without copying data."""
-    version = base.current_version()
     writer = store.new_version()
-    for name, paths in base.manifest(version).items():
+    for name, paths in base.manifest(base.current_version()).items():
         writer.reuse(name, paths)
-    model = writer.model()
-    writer.write_side("counts", P.row_counts(model))
-    for side in ("sketches", "statistics"):
-        path = f"{base.version_path(version)}/_{side}"
-        if base.has(path):
-            writer.write_side(side, store.spark.read.parquet(path))
     writer.commit()
 
 
@@ -177,12 +241,10 @@ def bridge_strict_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     schema = model.exposure.schema
     try:
         P.extract_gates(flat, "strict")
-        P._strict_bridge_gates(flat, model)
+        return P.strict_exposures(flat, model)
     except LoadRejected as rejected:
         _note_rejection(store, "bridge_strict", rejected)
         return spark.createDataFrame([], schema)
-    rows = N.bridge_strict_rows(flat, model.breach, model.user, model.data_type)
-    return rows.select(*schema.fieldNames())
 
 
 # --- builders on the extract ----------------------------------------------------------------
@@ -357,8 +419,7 @@ def flat_sample_report(spark: SparkSession, source_dir: str, n: int = 20) -> Dat
 
 def model_statistics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-column statistics stored with the published version."""
-    store = shared_model_store(spark, source_dir)
-    return spark.read.parquet(store.statistics_path(store.current_version()))
+    return shared_model_store(spark, source_dir).read_side("statistics")
 
 
 def critical_breaches_csv_export(spark: SparkSession, source_dir: str, as_of=REPORT_DATE) -> DataFrame:

@@ -436,6 +436,39 @@ def breach_impact_cube(model: Model) -> DataFrame:
     ).where("brechas > 0")
 
 
+def delivery_impact(before: Model, after: Model) -> DataFrame:
+    """Breaches with more exposures in ``after`` than in ``before``, an earlier version of the same model.
+
+    Stored rows never change between the two, so the added exposures are those that only ``after`` has,
+    and only the breaches they belong to are measured.
+    """
+    key = ["id_brecha_seguridad", "id_usuario", "id_tipo_dato_expuesto"]
+    added = after.exposure.select(key).join(before.exposure.select(key), key, "left_anti")
+    grown = added.groupBy("id_brecha_seguridad").agg(F.count(F.lit(1)).alias("exposiciones_nuevas"))
+
+    def measures(model: Model, when: str) -> DataFrame:
+        touched = model.exposure.join(grown.select("id_brecha_seguridad"), "id_brecha_seguridad", "left_semi")
+        found = breach_exposure_measures(model.with_table("brecha_usuario_tipo_dato", touched))
+        return found.select("id_brecha_seguridad", F.col("usuarios_afectados").alias(f"usuarios_{when}"), F.col("expuso_dato_critico").alias(f"dato_critico_{when}"))
+
+    known = before.breach.select("id_brecha_seguridad", F.lit(False).alias("nueva"))
+    return (
+        grown.join(after.breach.select("id_brecha_seguridad", "codigo_brecha"), "id_brecha_seguridad")
+        .join(known, "id_brecha_seguridad", "left")
+        .join(measures(before, "antes"), "id_brecha_seguridad", "left")
+        .join(measures(after, "despues"), "id_brecha_seguridad")
+        .select(
+            "codigo_brecha",
+            F.coalesce("nueva", F.lit(True)).alias("nueva"),
+            "exposiciones_nuevas",
+            F.coalesce("usuarios_antes", F.lit(0)).cast("bigint").alias("usuarios_antes"),
+            "usuarios_despues",
+            F.coalesce("dato_critico_antes", F.lit(False)).alias("dato_critico_antes"),
+            "dato_critico_despues",
+        )
+    )
+
+
 def data_types_exposed_together(model: Model) -> DataFrame:
     """Per pair of data types: users for whom both leaked, and users for whom one breach leaked both.
 

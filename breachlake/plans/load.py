@@ -22,15 +22,16 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from breachlake.errors import LoadRejected
+from breachlake.errors import LoadRejected, VersionConflict
 from breachlake.operators import normalize as N
 from breachlake.operators import quality as Q
+from breachlake.operators.pending import LINE_ID, lines_set_aside, lines_to_retry, pending_report, waiting_lines
 from breachlake.operators.statistics import column_sketches, merge_sketches, statistics_from_sketches
 from breachlake.schema import EXPOSURE, TABLES, TABLE_NAMES, Model
-from breachlake.storage.store import BY_USER, ModelStore, checkpoint_root
+from breachlake.storage.store import BY_USER, ERASED, SET_ASIDE, SETTLED, ModelStore, checkpoint_root
 
 CATALOGUE_LIMIT = 32767  # ids of catalogues are smallint
 
@@ -151,8 +152,11 @@ def row_counts(model: Model) -> DataFrame:
     return out
 
 
-def _strict_bridge_gates(flat: DataFrame, model: Model) -> None:
-    rows = N.bridge_strict_rows(flat, model.breach, model.user, model.data_type)
+def strict_exposures(flat: DataFrame, model: Model) -> DataFrame:
+    """One exposure per line by the strict rules; a line that names anything unknown or of another
+    organisation rejects the extract. The lines are resolved once and stored for all gates."""
+    checkpoint_root(flat.sparkSession)
+    rows = N.bridge_strict_rows(flat, model.breach, model.user, model.data_type).checkpoint()
     org_names = model.organization.select(F.col("id_organizacion"), F.col("nombre_organizacion").alias("_b_name"))
     unknown = F.col("id_brecha_seguridad").isNull() | F.col("id_usuario").isNull() | F.col("id_tipo_dato_expuesto").isNull()
     _run_gates(
@@ -166,6 +170,17 @@ def _strict_bridge_gates(flat: DataFrame, model: Model) -> None:
             ),
         ]
     )
+    return rows.select(*EXPOSURE.columns)
+
+
+def user_digest(code: str = "codigo_usuario") -> Column:
+    """What the store remembers of an erased user's code."""
+    return F.sha2(F.col(code), 256)
+
+
+def without_erased(lines: DataFrame, erased: DataFrame | None) -> DataFrame:
+    """Lines that name no erased user."""
+    return lines if erased is None else lines.join(erased, user_digest() == F.col("huella_usuario"), "left_anti")
 
 
 def load_model(
@@ -175,24 +190,38 @@ def load_model(
     append: bool = False,
     partitions: int | None = None,
 ) -> LoadOutcome:
-    """Builds, validates and publishes one model version from the staged extract."""
+    """Builds, validates and publishes one model version from the staged extract.
+
+    An append also loads the lines set aside earlier that the delivery may complete. Users erased from
+    the store stay out of it, whatever an extract says of them.
+    """
     if mode not in ("lenient", "strict"):
         raise ValueError(f"unknown mode {mode!r}")
     spark = flat.sparkSession
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base_version = store.current_version() if append else None
-    if append and base_version is None:
+    newest = store.current_version()
+    if append and newest is None:
         raise FileNotFoundError("append needs a committed model version to extend")
-    base_manifest = store.manifest(base_version) if base_version is not None else {}
-    base = store.read(base_version) if base_version is not None else None
+    manifest = store.manifest(newest) if append else {}
+    base = store.model_at(manifest) if append else None
+    erased = store.read_side(ERASED, newest)
+    writer = store.new_version(newest if append else None)
+    if erased is not None:
+        writer.reuse(ERASED, store.manifest(newest)[ERASED])
+
+    aside = spark.read.parquet(*manifest[SET_ASIDE]) if manifest.get(SET_ASIDE) else None
+    settled = spark.read.parquet(*manifest[SETTLED]) if manifest.get(SETTLED) else None
+    retried = None
+    if aside is not None:
+        retried = lines_to_retry(waiting_lines(aside, settled), flat, base).checkpoint()
+        flat = flat.unionByName(retried.select(flat.columns)).checkpoint()
 
     values = extract_values(flat)
     extract_gates(flat, mode, values)
-    writer = store.new_version()
 
     def put(name: str, fresh: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
-        return writer.write(name, fresh, sort_by=sort_by, partitions=parts if sort_by else None, base=base_manifest.get(name))
+        return writer.write(name, fresh, sort_by=sort_by, partitions=parts if sort_by else None, base=manifest.get(name))
 
     def old(name: str):
         return base[name] if base is not None else None
@@ -211,53 +240,64 @@ def load_model(
     )
     breach, user = _in_parallel(
         lambda: put("brecha_seguridad", N.entity_breach(values.breaches, organization, vector, severity, old("brecha_seguridad"))),
-        lambda: put("usuario", N.entity_user(values.users, organization, country, old("usuario"))),
+        lambda: put("usuario", N.entity_user(without_erased(values.users, erased), organization, country, old("usuario"))),
     )
 
-    # Stored before use: the gate, the drop report and the table all read it.
+    # Stored before use: the gate, the drop report, the lines set aside and the table all read it.
+    lines = without_erased(flat, erased)
     resolved = N.resolve_exposures(
-        N.exposure_groups(flat), breach, user, data_type, organization, narrow=base is not None
+        N.exposure_groups(lines), breach, user, data_type, organization, narrow=base is not None
     ).checkpoint()
     rows = resolved.where("_kept").select(*EXPOSURE.columns)
     if base is not None:
         rows = N.append_new_keys(base.exposure, rows, list(EXPOSURE.primary_key))
-    _, drops, _ = _in_parallel(
+
+    def set_aside() -> None:
+        """Keeps new lines without an exposure, and notes which earlier ones have theirs now."""
+        left = lines_set_aside(lines, resolved)
+        if aside is None:
+            writer.write_side(SET_ASIDE, left)
+            return
+        left = left.checkpoint()
+        writer.write_side(SET_ASIDE, left.join(aside, LINE_ID, "left_anti"), manifest[SET_ASIDE])
+        writer.write_side(SETTLED, retried.join(left, LINE_ID, "left_anti").select(LINE_ID), manifest.get(SETTLED))
+
+    _, drops, _, _ = _in_parallel(
         lambda: _gate(
             resolved.where(F.col("_kept") & (F.col("_bad_dates") > 0)).select(*N.EXPOSURE_KEY, "_bad_dates"),
             "bridge_lenient",
             "kept line with a missing or unparsable notification date",
         ),
-        lambda: None if append else writer.write_side("drops", N.lenient_drop_report(flat, resolved)),
+        lambda: None if append else writer.write_side("drops", N.lenient_drop_report(lines, resolved)),
         lambda: put("brecha_usuario_tipo_dato", rows, sort_by=EXPOSURE_ORDER),
+        set_aside,
     )
 
     model = writer.model()
     if mode == "strict":
-        _strict_bridge_gates(flat, model)
+        strict_exposures(lines, model)
     # Statistics and counts are stored in the uncommitted version while the gates run; only a
     # passing run reaches the commit.
     new_rows = writer.added_model()
     added = new_rows if base is not None else None
 
     def refresh_statistics() -> DataFrame:
-        stored_path = f"{store.version_path(base_version)}/_sketches" if base_version is not None else None
-        if added is None or not store.has(stored_path):
+        if added is None or "sketches" not in manifest:
             sketches = column_sketches(model)
         else:
-            sketches = merge_sketches(spark.read.parquet(stored_path), column_sketches(added))
+            sketches = merge_sketches(spark.read.parquet(*manifest["sketches"]), column_sketches(added))
         sketches = writer.write_side("sketches", sketches)
         return writer.write_side("statistics", statistics_from_sketches(sketches))
 
     def refresh_counts() -> DataFrame:
-        stored_path = f"{store.version_path(base_version)}/_counts" if base_version is not None else None
         counts = row_counts(new_rows)
         if added is not None:
-            stored = spark.read.parquet(stored_path) if store.has(stored_path) else row_counts(base)
+            stored = spark.read.parquet(*manifest["counts"]) if "counts" in manifest else row_counts(base)
             counts = stored.unionByName(counts).groupBy("tabla").agg(F.sum("registros").alias("registros"))
         return writer.write_side("counts", counts)
 
     # A base version without the copy by user gets a whole one.
-    stored_by_user = base_manifest.get(BY_USER)
+    stored_by_user = manifest.get(BY_USER)
     uncopied = model.exposure if base is not None and stored_by_user is None else new_rows.exposure
     _, _, statistics, counts = _in_parallel(
         lambda: writer.write_by_user(uncopied, parts, stored_by_user),
@@ -291,14 +331,29 @@ def strict_full_refresh(store: ModelStore, flat: DataFrame) -> LoadOutcome:
 
 
 def append_delivery(store: ModelStore, flat: DataFrame) -> LoadOutcome:
-    """Adds a later delivery to the current version: only absent keys, stored rows unchanged."""
-    return load_model(store, flat, "lenient", append=True)
+    """Adds a later delivery to the current version: only absent keys, stored rows unchanged.
+
+    Several appends may run at once. One that another overtakes starts again from the version that the
+    other published, so each is stored whole, once, and on top of all versions before it.
+    """
+    checkpoint_root(flat.sparkSession)
+    flat = flat.checkpoint()
+    while True:
+        try:
+            return load_model(store, flat, "lenient", append=True)
+        except VersionConflict:
+            continue
 
 
 def version_counts(store: ModelStore, version: int | None = None) -> DataFrame:
     """Row counts of a committed version, as stored with it."""
-    version = version if version is not None else store.current_version()
-    return store.spark.read.parquet(f"{store.version_path(version)}/_counts")
+    return store.read_side("counts", version)
+
+
+def pending_lines(store: ModelStore) -> DataFrame:
+    """Every line that a load set aside: ``archivo``, ``linea``, ``motivo`` and whether a later
+    delivery completed it."""
+    return pending_report(store.read_side(SET_ASIDE), store.read_side(SETTLED))
 
 
 __all__ = [
@@ -308,6 +363,7 @@ __all__ = [
     "lenient_load",
     "load_model",
     "model_gates",
+    "pending_lines",
     "row_counts",
     "strict_full_refresh",
     "version_counts",

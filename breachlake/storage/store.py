@@ -2,36 +2,47 @@
 
 Layout under a store root::
 
-    root/v000001/<table>/part-*.parquet   tables written by that version
-    root/v000001/exposure_by_user/        the exposures again, in folders of consecutive users
-    root/v000001/_manifest.json           where each table of the version lives
-    root/v000001/_COMMITTED               written last, after every gate passed
+    root/commits/v000001-0.json           where each table of version 1 lives; written last
+    root/data/<load>/<table>/part-*       folders that one load writes
+    root/exposure_by_user/carga=<load>/   its exposures again, in folders of consecutive users
     root/refused/*.json                   what was refused, and why
-
-A version's manifest may point at table folders of earlier versions, so an append rewrites only
-the tables it changes and adds one new folder per changed table instead of copying the whole
-exposure table. Readers take the newest version that has a ``_COMMITTED`` marker; a failed or
-interrupted load leaves an unmarked folder that nobody reads, and a rerun uses the next number.
-File operations go through Hadoop's FileSystem API so roots on HDFS or object stores work the
-same as local folders.
+    root/retired/*.json                   folders that no version names any more
+
+A version's file may point at folders of earlier versions, so an append only writes the rows it adds.
+A load prepares its folders unseen and publishes them by creating the file of the next version, which
+succeeds for one load only: of two loads that extend the same version, the later one is refused with
+`VersionConflict` and starts again from the version that overtook it. A load that stops halfway leaves
+folders that no version names. A later revision of a version's file (``-1``, ``-2``) replaces the earlier
+one; erasing users uses this to change what older versions hold.
+
+Folders are deleted only by the run that made them. Others are listed under ``retired`` for whoever
+looks after the storage. File operations go through Hadoop's API, so roots on HDFS or object stores work
+the same as local folders.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import threading
 import uuid
+from collections import defaultdict
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlake.errors import VersionConflict
 from breachlake.schema import EXPOSURE, SPECS, TABLE_NAMES, USER_FOLDER, USERS_PER_FOLDER, Model, conform
 
-COMMITTED = "_COMMITTED"
-MANIFEST = "_manifest.json"
 BY_USER = "exposure_by_user"
-_VERSION_RE = re.compile(r"^v(\d{6})$")
+#: Stored beside the tables: lines whose exposure could not be stored, those stored later, and the
+#: digests of erased user codes.
+SET_ASIDE, SETTLED, ERASED = "lineas_apartadas", "lineas_resueltas", "usuarios_borrados"
+_COMMIT_RE = re.compile(r"^v(\d{6})-(\d+)\.json$")
+_COMMIT_LOCK = threading.Lock()
+_made_here: set[str] = set()
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -57,8 +68,10 @@ class _FS:
     def __init__(self, spark: SparkSession, path: str):
         jvm = spark.sparkContext._jvm
         self._jvm = jvm
+        self._gateway = spark.sparkContext._gateway
         self._path_cls = jvm.org.apache.hadoop.fs.Path
-        self.fs = self._path_cls(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self.fs = self._path_cls(path).getFileSystem(self._conf)
 
     def path(self, p: str):
         return self._path_cls(p)
@@ -66,14 +79,14 @@ class _FS:
     def exists(self, p: str) -> bool:
         return bool(self.fs.exists(self.path(p)))
 
-    def list_dirs(self, p: str) -> list[str]:
+    def list_files(self, p: str) -> list[str]:
         if not self.exists(p):
             return []
-        return [s.getPath().getName() for s in self.fs.listStatus(self.path(p)) if s.isDirectory()]
-
-    def list_files(self, p: str) -> list[str]:
         return [s.getPath().toString() for s in self.fs.listStatus(self.path(p)) if s.isFile()]
 
+    def size(self, p: str) -> int:
+        return self.fs.getContentSummary(self.path(p)).getLength()
+
     def write_text(self, p: str, text: str) -> None:
         out = self.fs.create(self.path(p), True)
         out.write(bytearray(text.encode("utf-8")))
@@ -81,17 +94,32 @@ class _FS:
 
     def read_text(self, p: str) -> str:
         stream = self.fs.open(self.path(p))
-        reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
-
-    def mkdirs(self, p: str) -> None:
-        self.fs.mkdirs(self.path(p))
+        try:
+            return bytes(stream.readAllBytes()).decode("utf-8")
+        finally:
+            stream.close()
+
+    def create_once(self, p: str, text: str) -> bool:
+        """Creates a whole file under a new name; False if the name is taken."""
+        draft = f"{p.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}"
+        self.write_text(draft, text)
+        rename = getattr(self._jvm.org.apache.hadoop.fs, "Options$Rename")
+        options = self._gateway.new_array(rename, 1)
+        options[0] = rename.NONE
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(self.path(p).toUri(), self._conf)
+        try:
+            # HDFS renames and checks in one step. Local disks don't, so loads of this process take turns.
+            with _COMMIT_LOCK:
+                context.rename(self.fs.makeQualified(self.path(draft)), self.fs.makeQualified(self.path(p)), options)
+        except Py4JJavaError as error:
+            self.fs.delete(self.path(draft), False)
+            if "FileAlreadyExistsException" in str(error.java_exception):
+                return False
+            raise
+        return True
+
+    def delete(self, p: str) -> None:
+        self.fs.delete(self.path(p), True)
 
 
 class ModelStore:
@@ -103,32 +131,39 @@ class ModelStore:
         self._fs = _FS(spark, self.root)
 
     # versions
-    def _versions(self) -> list[int]:
-        found = []
-        for name in self._fs.list_dirs(self.root):
-            m = _VERSION_RE.match(name)
-            if m:
-                found.append(int(m.group(1)))
-        return sorted(found)
-
-    def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}"
+    def _commits(self) -> dict[int, int]:
+        """Committed versions and their newest revisions."""
+        found: dict[int, int] = {}
+        for path in self._fs.list_files(f"{self.root}/commits"):
+            if m := _COMMIT_RE.match(path.rsplit("/", 1)[-1]):
+                version, revision = int(m[1]), int(m[2])
+                found[version] = max(revision, found.get(version, 0))
+        return found
 
     def committed_versions(self) -> list[int]:
-        return [v for v in self._versions() if self._fs.exists(f"{self.version_path(v)}/{COMMITTED}")]
+        return sorted(self._commits())
 
     def current_version(self) -> int | None:
-        committed = self.committed_versions()
-        return committed[-1] if committed else None
-
-    def new_version(self) -> "VersionWriter":
-        versions = self._versions()
-        number = (versions[-1] if versions else 0) + 1
-        self._fs.mkdirs(self.version_path(number))
-        return VersionWriter(self, number)
+        return max(self._commits(), default=None)
 
     def manifest(self, version: int) -> dict[str, list[str]]:
-        return json.loads(self._fs.read_text(f"{self.version_path(version)}/{MANIFEST}"))
+        """The stored folders of each table of a version, and of what is kept beside them."""
+        return json.loads(self._fs.read_text(f"{self.root}/commits/v{version:06d}-{self._commits()[version]}.json"))
+
+    def publish(self, version: int, locations: dict[str, list[str]]) -> None:
+        """Makes a version visible; refused if another load has published it first."""
+        if not self._fs.create_once(f"{self.root}/commits/v{version:06d}-0.json", json.dumps(locations, sort_keys=True)):
+            raise VersionConflict(f"another load published version {version}")
+
+    def revise(self, version: int, locations: dict[str, list[str]]) -> None:
+        """Replaces what a committed version names."""
+        revision = self._commits()[version] + 1
+        if not self._fs.create_once(f"{self.root}/commits/v{version:06d}-{revision}.json", json.dumps(locations, sort_keys=True)):
+            raise VersionConflict(f"another run revised version {version}")
+
+    def new_version(self, base: int | None = None) -> "VersionWriter":
+        """Prepares a version: the one after `base`, or the next free one for a load of its own."""
+        return VersionWriter(self, base)
 
     # reading
     def read(self, version: int | None = None) -> Model:
@@ -139,14 +174,29 @@ class ModelStore:
         return self.model_at(self.manifest(version))
 
     def model_at(self, locations: dict[str, list[str]]) -> Model:
-        by_user = self.read_by_user(locations[BY_USER]) if BY_USER in locations else None
+        by_user = self.read_by_user(locations[BY_USER]) if locations.get(BY_USER) else None
         return Model({name: self.read_table_path(name, locations[name]) for name in TABLE_NAMES if name in locations}, by_user)
 
     def read_by_user(self, paths: list[str]) -> DataFrame:
-        fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in EXPOSURE.schema]
-        reader = self.spark.read.schema(", ".join([*fields, f"{USER_FOLDER} bigint"]))
-        return reduce(DataFrame.union, [reader.parquet(path) for path in paths])
+        """The copy by user. The folders of one store are read as one table, however many loads wrote them."""
+        fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in EXPOSURE.schema)
+        reader = self.spark.read.schema(f"{fields}, carga string, {USER_FOLDER} bigint")
+        stores = defaultdict(list)
+        for path in paths:
+            stores[path.rsplit("/", 1)[0]].append(path)
+        return reduce(DataFrame.union, [reader.option("basePath", base).parquet(*own) for base, own in stores.items()]).drop("carga")
 
+    def read_table_path(self, name: str, paths: str | list[str]) -> DataFrame:
+        paths = [paths] if isinstance(paths, str) else list(paths)
+        return self.spark.read.schema(SPECS[name].schema).parquet(*paths)
+
+    def read_side(self, name: str, version: int | None = None) -> DataFrame | None:
+        """What a version keeps beside its tables under this name, or None."""
+        version = version if version is not None else self.current_version()
+        paths = self.manifest(version).get(name) if version is not None else None
+        return self.spark.read.parquet(*paths) if paths else None
+
+    # notes
     def record_refusal(self, subject: str, reason: str, sample: list | None = None) -> None:
         """Keeps a note of refused input with the store, for whoever runs the loads."""
         note = {"subject": subject, "reason": reason, "sample": sample or []}
@@ -154,32 +204,39 @@ class ModelStore:
 
     def refusals(self) -> list[dict]:
         """All notes of refused input."""
-        folder = f"{self.root}/refused"
-        if not self._fs.exists(folder):
-            return []
-        return [json.loads(self._fs.read_text(path)) for path in self._fs.list_files(folder) if path.endswith(".json")]
+        return [json.loads(self._fs.read_text(path)) for path in self._fs.list_files(f"{self.root}/refused") if path.endswith(".json")]
 
-    def read_table_path(self, name: str, paths: str | list[str]) -> DataFrame:
-        spec = SPECS[name]
-        paths = [paths] if isinstance(paths, str) else list(paths)
-        return self.spark.read.schema(spec.schema).parquet(*paths)
+    def retire(self, folders: list[str]) -> None:
+        """Deletes folders that no version names any more, if this run made them; lists the others."""
+        left = [folder for folder in folders if folder not in _made_here]
+        for folder in set(folders) - set(left):
+            self._fs.delete(folder)
+            _made_here.discard(folder)
+        if left:
+            self._fs.write_text(f"{self.root}/retired/{uuid.uuid4()}.json", json.dumps(sorted(left)))
 
-    def has(self, path: str) -> bool:
-        return self._fs.exists(path)
+    def retired(self) -> list[str]:
+        """Folders left for deletion by whoever looks after the storage."""
+        return sorted(folder for path in self._fs.list_files(f"{self.root}/retired") for folder in json.loads(self._fs.read_text(path)))
 
-    def statistics_path(self, version: int) -> str:
-        return f"{self.version_path(version)}/_statistics"
+    def size(self, folder: str) -> int:
+        return self._fs.size(folder)
 
 
 class VersionWriter:
     """Writes the tables of one new version; ``commit`` makes it visible."""
 
-    def __init__(self, store: ModelStore, number: int):
+    def __init__(self, store: ModelStore, base: int | None):
         self.store = store
-        self.number = number
-        self.path = store.version_path(number)
+        self.base = base
+        self.load = uuid.uuid4().hex
+        self.path = f"{store.root}/data/{self.load}"
         self.locations: dict[str, list[str]] = {}
 
+    def _own(self, location: str) -> str:
+        _made_here.add(location)
+        return location
+
     def write(
         self,
         name: str,
@@ -199,14 +256,14 @@ class VersionWriter:
             out = out.repartitionByRange(partitions, *(sort_by or [spec.columns[0]]))
         if sort_by:
             out = out.sortWithinPartitions(*sort_by)
-        location = f"{self.path}/{name}"
+        location = self._own(f"{self.path}/{name}-{uuid.uuid4().hex[:8]}")
         out.write.mode("error").parquet(location)
         self.locations[name] = list(base or []) + [location]
         return self.store.read_table_path(name, self.locations[name])
 
     def write_by_user(self, exposure: DataFrame, partitions: int, base: list[str] | None = None) -> None:
         """Stores the exposures this version adds once more, arranged by user."""
-        location = f"{self.path}/{BY_USER}"
+        location = self._own(f"{self.store.root}/{BY_USER}/carga={uuid.uuid4().hex}")
         (
             exposure.withColumn(USER_FOLDER, F.floor(F.col("id_usuario") / USERS_PER_FOLDER))
             .repartitionByRange(partitions, "id_usuario")
@@ -221,11 +278,12 @@ class VersionWriter:
         """Keeps a table of an earlier version unchanged in this one."""
         self.locations[name] = list(locations)
 
-    def write_side(self, name: str, df: DataFrame) -> DataFrame:
-        """Stores a side result of the load (statistics, drop counts) inside the version."""
-        location = f"{self.path}/_{name}"
+    def write_side(self, name: str, df: DataFrame, base: list[str] | None = None) -> DataFrame:
+        """Stores what belongs beside the tables (statistics, drop counts, lines set aside)."""
+        location = self._own(f"{self.path}/{name}-{uuid.uuid4().hex[:8]}")
         df.write.mode("error").parquet(location)
-        return self.store.spark.read.parquet(location)
+        self.locations[name] = list(base or []) + [location]
+        return self.store.spark.read.parquet(*self.locations[name])
 
     def model(self) -> Model:
         return self.store.model_at(self.locations)
@@ -236,10 +294,17 @@ class VersionWriter:
         return self.store.model_at({n: p for n, p in own.items() if p})
 
     def commit(self) -> int:
+        """Publishes the version: all its tables at once, or nothing if another load was first."""
         missing = [n for n in TABLE_NAMES if n not in self.locations]
         if missing:
-            raise RuntimeError(f"version {self.number} lacks tables {missing}")
-        fs = self.store._fs
-        fs.write_text(f"{self.path}/{MANIFEST}", json.dumps(self.locations, sort_keys=True))
-        fs.write_text(f"{self.path}/{COMMITTED}", str(self.number))
-        return self.number
+            raise RuntimeError(f"the new version lacks tables {missing}")
+        if self.base is not None:
+            self.store.publish(self.base + 1, self.locations)
+            return self.base + 1
+        while True:
+            number = (self.store.current_version() or 0) + 1
+            try:
+                self.store.publish(number, self.locations)
+                return number
+            except VersionConflict:
+                continue
