@@ -199,6 +199,15 @@ def corrected_values(spark: SparkSession, source_dir: str) -> DataFrame:
     return M.apply_corrections(store, lines)
 
 
+def withdrawn_file_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Takes the extract's first file back from the appended model; what went and what stays."""
+    store = fresh_store(spark, "withdraw")
+    start_from_published(store, shared_appended_store(spark, source_dir))
+    lines = flat_extract(spark, source_dir).unionByName(delivery_records(spark, source_dir))
+    first = lines.agg(F.min("archivo")).first()[0]
+    return M.withdraw_file(store, lines, first)
+
+
 def erased_user_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Erases the requested users from a copy of the model, then appends the delivery without them."""
     store = fresh_store(spark, "erase")

@@ -7,9 +7,10 @@
 * ``layout_by_data_type``: partitioned by data type id; a join with the critical types reads
   only their folders (dynamic partition pruning).
 
-Bucketed copies are registered as tables of the session catalogue over the given folder; the
-rows are hash-partitioned by the bucket column first, so each bucket is one file per task. Each
-copy's column statistics are refreshed and stored beside it.
+Bucketed copies are registered as tables of the session catalogue over the given folder. Each task
+writes one bucket; a breach or user with more rows than an even share is dealt out over several tasks,
+which write further files of the same bucket. Each copy's column statistics are refreshed and stored
+beside it.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from breachlake.operators.statistics import table_statistics
 from breachlake.schema import EXPOSURE, Model, conform
@@ -36,13 +38,28 @@ def _buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _dealt_out(exposure: DataFrame, bucket_col: str, buckets: int) -> DataFrame:
+    """Rows in one partition per bucket, heavy keys in several.
+
+    At most `buckets` keys can have more than an even share of the rows, so their list is broadcast. Each
+    further slice of such a key goes to a neighbouring partition of the second half, apart from the
+    partitions of whole buckets.
+    """
+    share = max(1, -(-exposure.count() // buckets))
+    heavy = exposure.groupBy(F.col(bucket_col).alias("_key")).count().where(F.col("count") > share).select("_key", F.ceil(F.col("count") / share).alias("_slices"))
+    bucket = F.pmod(F.hash(bucket_col), F.lit(buckets))
+    slice_ = F.pmod(F.xxhash64(*EXPOSURE.primary_key), F.coalesce("_slices", F.lit(1)))
+    place = F.when(slice_ == 0, bucket).otherwise(buckets + F.pmod(bucket + slice_, F.lit(buckets)))
+    joined = exposure.join(F.broadcast(heavy), F.col(bucket_col) == F.col("_key"), "left")
+    return joined.repartitionById(2 * buckets, place.cast("int")).select(*exposure.columns)
+
+
 def _bucketed(exposure: DataFrame, folder: str, prefix: str, bucket_col: str, sort_cols: list[str], buckets: int | None) -> DataFrame:
     spark = exposure.sparkSession
     n = buckets or _buckets(exposure)
     name = _table_name(folder, prefix)
     (
-        conform(exposure, EXPOSURE)
-        .repartition(n, bucket_col)
+        _dealt_out(conform(exposure, EXPOSURE), bucket_col, n)
         .write.bucketBy(n, bucket_col)
         .sortBy(*sort_cols)
         .option("path", folder)

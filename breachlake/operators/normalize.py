@@ -4,7 +4,8 @@ Every builder takes the staged extract (19 text columns plus ``archivo`` and ``l
 parent tables it looks names up in, and optionally the stored table it extends. With a stored
 table, only absent natural keys are added and their ids continue after the stored maximum, so the
 same builders serve a first load and an append: given a stored table, a builder returns only
-the rows to add, and the caller looks children up in the stored rows plus the added ones.
+the rows to add, and the caller looks children up in the stored rows plus the added ones. With
+``EarlierIds`` they build whole tables under the ids of an earlier version.
 
 Scale notes:
 * Each builder selects only the columns it needs, so Parquet scans prune to them.
@@ -16,6 +17,7 @@ Scale notes:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -106,23 +108,43 @@ VALUE_COLUMNS = {
 # --- catalogues -----------------------------------------------------------------------------
 
 
-def _named_catalogue(values: DataFrame, spec, existing: DataFrame | None) -> DataFrame:
-    """Distinct non-null names, new ones numbered after the stored maximum in name order."""
-    id_col, name_col = spec.columns[0], spec.columns[1]
-    names = values.where(F.col(name_col).isNotNull()).distinct()
+@dataclass
+class EarlierIds:
+    """A stored table that a builder takes ids from, while it builds all rows anew.
+
+    Keys that the table knows keep their ids; others are numbered after its largest.
+    """
+
+    table: DataFrame
+
+
+Existing = DataFrame | EarlierIds | None
+
+
+def _numbered(rows: DataFrame, spec, existing: Existing, number: Callable = catalogue_ids) -> DataFrame:
+    """Ids for rows of distinct natural keys: from 1, or only new keys after a stored table's ids."""
+    key, id_col = spec.natural_key, spec.columns[0]
     if existing is None:
-        return conform(catalogue_ids(names, name_col, id_col), spec)
-    fresh = append_new_keys(existing, names, name_col)
-    return conform(catalogue_ids(fresh, name_col, id_col, start=max_id(existing, id_col) + 1), spec)
+        return conform(number(rows, key, id_col), spec)
+    stored = existing.table if isinstance(existing, EarlierIds) else existing
+    fresh = conform(number(append_new_keys(stored, rows, key), key, id_col, start=max_id(stored, id_col) + 1), spec)
+    if isinstance(existing, EarlierIds):
+        fresh = fresh.unionByName(conform(rows.join(stored.select(key, id_col), key), spec))
+    return fresh
+
 
+def _named_catalogue(values: DataFrame, spec, existing: Existing) -> DataFrame:
+    """Distinct non-null names, numbered in name order."""
+    return _numbered(values.where(F.col(spec.natural_key).isNotNull()).distinct(), spec, existing)
 
-def dim_sector(flat: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+
+def dim_sector(flat: DataFrame, existing: Existing = None) -> DataFrame:
     """``sector_economico``: one row per distinct sector name, ids by name."""
     values = flat.select(F.col("sector_organizacion").alias("nombre_sector_economico"))
     return _named_catalogue(values, SECTOR, existing)
 
 
-def dim_country(flat: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_country(flat: DataFrame, existing: Existing = None) -> DataFrame:
     """``pais``: organisation and residence countries together, from a single scan."""
     values = flat.select(
         F.explode(F.array("pais_organizacion", "pais_residencia_usuario")).alias("nombre_pais")
@@ -130,32 +152,26 @@ def dim_country(flat: DataFrame, existing: DataFrame | None = None) -> DataFrame
     return _named_catalogue(values, COUNTRY, existing)
 
 
-def dim_attack_vector(flat: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_attack_vector(flat: DataFrame, existing: Existing = None) -> DataFrame:
     """``vector_ataque``: one row per distinct attack vector name."""
     values = flat.select(F.col("vector_ataque").alias("nombre_vector_ataque"))
     return _named_catalogue(values, VECTOR, existing)
 
 
-def _level_catalogue(levels: DataFrame, spec, existing: DataFrame | None) -> DataFrame:
+def _level_catalogue(levels: DataFrame, spec, existing: Existing) -> DataFrame:
     """One row per level present, named by level; ids follow the level."""
-    id_col, name_col, level_col = spec.columns
+    _, name_col, level_col = spec.columns
     present = levels.where(F.col(level_col).isNotNull()).distinct()
-    if existing is not None:
-        present = append_new_keys(existing, present, level_col)
-        start = max_id(existing, id_col) + 1
-    else:
-        start = 1
-    built = catalogue_ids(present, level_col, id_col, start=start).withColumn(name_col, level_name(level_col))
-    return conform(built, spec)
+    return _numbered(present.withColumn(name_col, level_name(level_col)), spec, existing)
 
 
-def dim_severity(flat: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_severity(flat: DataFrame, existing: Existing = None) -> DataFrame:
     """``severidad_incidente``: levels present among the severity labels; both top spellings merge."""
     levels = flat.select(label_level("severidad_incidente").alias("nivel_severidad_incidente"))
     return _level_catalogue(levels, SEVERITY, existing)
 
 
-def dim_sensitivity(flat: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_sensitivity(flat: DataFrame, existing: Existing = None) -> DataFrame:
     """``categoria_sensibilidad``: levels present among the sensitivity labels."""
     levels = flat.select(label_level("categoria_sensibilidad_dato").alias("nivel_categoria_sensibilidad"))
     return _level_catalogue(levels, SENSITIVITY, existing)
@@ -176,34 +192,23 @@ def data_type_levels(flat: DataFrame) -> DataFrame:
     )
 
 
-def dim_data_type(flat: DataFrame, sensitivity: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def dim_data_type(flat: DataFrame, sensitivity: DataFrame, existing: Existing = None) -> DataFrame:
     """``tipo_dato_expuesto``: one row per type name, linked to its sensitivity category."""
     types = data_type_levels(flat).join(
         F.broadcast(sensitivity.select("nivel_categoria_sensibilidad", "id_categoria_sensibilidad")),
         "nivel_categoria_sensibilidad",
     )
-    names = types.select("nombre_tipo_dato_expuesto", "id_categoria_sensibilidad")
-    if existing is None:
-        return conform(catalogue_ids(names, "nombre_tipo_dato_expuesto", "id_tipo_dato_expuesto"), DATA_TYPE)
-    fresh = append_new_keys(existing, names, "nombre_tipo_dato_expuesto")
-    fresh = catalogue_ids(
-        fresh, "nombre_tipo_dato_expuesto", "id_tipo_dato_expuesto", start=max_id(existing, "id_tipo_dato_expuesto") + 1
-    )
-    return conform(fresh, DATA_TYPE)
+    return _numbered(types.select("nombre_tipo_dato_expuesto", "id_categoria_sensibilidad"), DATA_TYPE, existing)
 
 
 # --- entities -------------------------------------------------------------------------------
 
 
-def _entity(rows: DataFrame, spec, existing: DataFrame | None) -> DataFrame:
+def _entity(rows: DataFrame, spec, existing: Existing) -> DataFrame:
     """Deduplicates attribute tuples per natural key and numbers new keys in key order."""
     key, id_col = spec.natural_key, spec.columns[0]
     attrs = [c for c in spec.columns if c not in (key, id_col)]
-    one = dedup_by_key(rows.select(key, *attrs), key, attrs)
-    if existing is None:
-        return conform(surrogate_keys(one, key, id_col), spec)
-    fresh = append_new_keys(existing, one, key)
-    return conform(surrogate_keys(fresh, key, id_col, start=max_id(existing, id_col) + 1), spec)
+    return _numbered(dedup_by_key(rows.select(key, *attrs), key, attrs), spec, existing, surrogate_keys)
 
 
 def organization_rows(flat: DataFrame, sector: DataFrame, country: DataFrame) -> DataFrame:
@@ -230,7 +235,7 @@ def organization_rows(flat: DataFrame, sector: DataFrame, country: DataFrame) ->
 
 
 def entity_organization(
-    flat: DataFrame, sector: DataFrame, country: DataFrame, existing: DataFrame | None = None
+    flat: DataFrame, sector: DataFrame, country: DataFrame, existing: Existing = None
 ) -> DataFrame:
     """``organizacion``: one row per organisation name; conflicting lines keep one whole tuple."""
     return _entity(organization_rows(flat, sector, country), ORGANIZATION, existing)
@@ -265,7 +270,7 @@ def entity_breach(
     organization: DataFrame,
     vector: DataFrame,
     severity: DataFrame,
-    existing: DataFrame | None = None,
+    existing: Existing = None,
 ) -> DataFrame:
     """``brecha_seguridad``: one row per breach code with typed dates, records and cost."""
     return _entity(breach_rows(flat, organization, vector, severity), BREACH, existing)
@@ -293,7 +298,7 @@ def user_rows(flat: DataFrame, organization: DataFrame, country: DataFrame) -> D
 
 
 def entity_user(
-    flat: DataFrame, organization: DataFrame, country: DataFrame, existing: DataFrame | None = None
+    flat: DataFrame, organization: DataFrame, country: DataFrame, existing: Existing = None
 ) -> DataFrame:
     """``usuario``: one row per user code; the hash is stored lower-case."""
     return _entity(user_rows(flat, organization, country), USER, existing)

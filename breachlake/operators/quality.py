@@ -7,6 +7,8 @@ Row-level checks of one table share a single aggregation; only key checks shuffl
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,29 +73,29 @@ LABEL_COLUMNS = ["severidad_incidente", "categoria_sensibilidad_dato"]
 
 
 def check_label_domain(flat: DataFrame) -> DataFrame:
-    """Per label column: the distinct unknown labels, sorted and joined by ', ', or NULL."""
-    known = list(LEVEL_LABELS)
-    cols = LABEL_COLUMNS
-
-    def unknown(c: str) -> F.Column:
-        return F.array_sort(F.collect_set(F.when(~F.col(c).isin(known), F.col(c))))
+    """Per label column: the distinct unknown labels, sorted and joined by ', ', or NULL.
 
-    agg = flat.agg(*[unknown(c).alias(c) for c in cols])
-    pairs = [(c, F.when(F.size(c) > 0, F.array_join(c, ", "))) for c in cols]
-    return agg.select(_rows(pairs, "columna", "etiquetas", "string")).select("_r.*")
+    Labels are made distinct before they meet in one row, so that an extract with its columns shifted
+    brings each wrong value there once.
+    """
+    listed = []
+    for c in LABEL_COLUMNS:
+        if c in flat.columns:
+            unknown = flat.select(c).where(~F.col(c).isin(list(LEVEL_LABELS))).distinct()
+            labels = F.array_sort(F.collect_list(c))
+            listed.append(unknown.agg(F.when(F.count(c) > 0, F.array_join(labels, ", ")).alias("etiquetas")).select(F.lit(c).alias("columna"), "etiquetas"))
+    return reduce(DataFrame.unionByName, listed)
 
 
 def extract_profile(flat: DataFrame) -> DataFrame:
     """One aggregation pass over the extract for the load's row-level gates.
 
-    Gives, in a single row: the sorted unknown labels of both label columns (``lbl_<col>``), the
-    parse failures of every typed column (``cast_<col>``), the width overruns of every declared
+    Gives, in a single row: the parse failures of every typed column (``cast_<col>``), the width overruns of every declared
     column (``len_<col>``), the measures out of bounds (``bound_<col>``), the detections before
     their occurrence (``order_<col>``) and the hashes that are not 32 hex digits once lower-cased
     (``bad_hashes``). Every line counts, whichever of a key's variants the load would keep. The checks that report these separately read the same columns; the load
     reads them once.
     """
-    known = list(LEVEL_LABELS)
     parsers = (
         [(c, parse_integer) for c in INTEGER_COLUMNS]
         + [(c, parse_decimal) for c in DECIMAL_COLUMNS]
@@ -101,7 +103,6 @@ def extract_profile(flat: DataFrame) -> DataFrame:
     )
     h = F.col("email_hash_usuario")
     return flat.agg(
-        *[F.array_sort(F.collect_set(F.when(~F.col(c).isin(known), F.col(c)))).alias(f"lbl_{c}") for c in LABEL_COLUMNS],
         *[F.count_if(F.col(c).isNotNull() & p(c).isNull()).alias(f"cast_{c}") for c, p in parsers],
         *[F.count_if(F.char_length(c) > w).alias(f"len_{c}") for c, w in MAX_LENGTHS.items()],
         F.count_if(parse_integer("tamano_empleados_organizacion") <= 0).alias("bound_tamano_empleados_organizacion"),
@@ -115,18 +116,11 @@ def extract_profile(flat: DataFrame) -> DataFrame:
 def profile_violations(profile: DataFrame) -> DataFrame:
     """Every failed counter of an extract profile as a row (``gate``, ``columna``, ``detalle``).
 
-    ``gate`` is ``labels``, ``cast``, ``len``, ``bound``, ``order`` or ``hash``. All rows come from one projection of
+    ``gate`` is ``cast``, ``len``, ``bound``, ``order`` or ``hash``. All rows come from one projection of
     the profile, so gates that filter it by ``gate`` share one aggregation (exchange reuse)
     instead of each pruning it into a separate scan.
     """
-    entries = [
-        F.struct(
-            F.lit("labels").alias("gate"),
-            F.lit(c).alias("columna"),
-            F.when(F.size(f"lbl_{c}") > 0, F.array_join(f"lbl_{c}", ", ")).alias("detalle"),
-        )
-        for c in LABEL_COLUMNS
-    ]
+    entries = []
     for prefix in ("cast_", "len_", "bound_", "order_"):
         for c in [c for c in profile.columns if c.startswith(prefix)]:
             entries.append(

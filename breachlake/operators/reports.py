@@ -146,11 +146,15 @@ def user_lookup_status(model: Model, requests: DataFrame) -> DataFrame:
 
 
 def access_request_histories(model: Model, requests: DataFrame) -> DataFrame:
-    """Every valid request's exposure history in one job, tagged with the request id."""
+    """Every valid request's exposure history, tagged with the request id.
+
+    The requested users are found first, so that only the folders of the copy by user that can hold
+    them are read.
+    """
     matched = requests.select("id_solicitud", "codigo_usuario").join(
         model.user.select("codigo_usuario", "id_usuario"), "codigo_usuario"
     )
-    exposure = model.exposure.join(matched, "id_usuario")
+    exposure = model.exposures_of_users(matched).join(matched, "id_usuario")
     return _describe_exposures(exposure, model).select("id_solicitud", "codigo_usuario", *HISTORY_COLUMNS)
 
 

@@ -83,15 +83,16 @@ def extract_gates(flat: DataFrame, mode: str = "lenient", values: N.ExtractValue
     """Refuses an extract that no model may be built from; strict mode refuses any fault.
 
     All gates run as one job; unknown labels come first in the report and are listed in full.
-    Labels, parse failures, widths and hashes come from one aggregation pass over the extract,
-    shared by their gates through exchange reuse.
+    Parse failures, widths and hashes come from one aggregation pass over the extract, shared by
+    their gates through exchange reuse.
     """
     found = Q.profile_violations(Q.extract_profile(flat))
 
     def profile_gate(gate: str) -> DataFrame:
         return found.where(F.col("gate") == gate).select("columna", "detalle")
 
-    checks = [("check_label_domain", "unknown labels", profile_gate("labels"))]
+    labelled = [values.breaches, values.data_types] if values else [flat]
+    checks = [("check_label_domain", "unknown labels", Q.check_label_domain(rows).where("etiquetas IS NOT NULL")) for rows in labelled]
     if mode == "strict":
         checks += [
             ("missing_keys", "lines without organisation, breach or user", Q.missing_keys(flat)),
@@ -189,9 +190,11 @@ def load_model(
     mode: str = "lenient",
     append: bool = False,
     partitions: int | None = None,
+    keep_ids: bool = False,
 ) -> LoadOutcome:
     """Builds, validates and publishes one model version from the staged extract.
 
+    With ``keep_ids``, a load from scratch gives keys of the current version the ids they have there.
     An append also loads the lines set aside earlier that the delivery may complete. Users erased from
     the store stay out of it, whatever an extract says of them.
     """
@@ -201,12 +204,13 @@ def load_model(
     checkpoint_root(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     newest = store.current_version()
-    if append and newest is None:
-        raise FileNotFoundError("append needs a committed model version to extend")
+    if (append or keep_ids) and newest is None:
+        raise FileNotFoundError("there is no committed model version to extend")
+    earlier = store.read(newest) if keep_ids else None
     manifest = store.manifest(newest) if append else {}
     base = store.model_at(manifest) if append else None
     erased = store.read_side(ERASED, newest)
-    writer = store.new_version(newest if append else None)
+    writer = store.new_version(newest if append or keep_ids else None)
     if erased is not None:
         writer.reuse(ERASED, store.manifest(newest)[ERASED])
 
@@ -223,7 +227,9 @@ def load_model(
     def put(name: str, fresh: DataFrame, sort_by: list[str] | None = None) -> DataFrame:
         return writer.write(name, fresh, sort_by=sort_by, partitions=parts if sort_by else None, base=manifest.get(name))
 
-    def old(name: str):
+    def old(name: str) -> N.Existing:
+        if earlier is not None:
+            return N.EarlierIds(earlier[name])
         return base[name] if base is not None else None
 
     # Tables of one level depend only on earlier levels, so their jobs run concurrently.

@@ -349,6 +349,17 @@ class Model:
         folder = F.col(USER_FOLDER) == F.lit(None if user_id is None else user_id // USERS_PER_FOLDER).cast("bigint")
         return self.exposure_by_user.where(folder & own).drop(USER_FOLDER)
 
+    def exposures_of_users(self, users: DataFrame) -> DataFrame:
+        """Exposures that can belong to these users (``id_usuario``), from the copy arranged by user.
+
+        The numbers of its folders, each of USERS_PER_FOLDER users, are listed on the driver, as the
+        scan lists the folders themselves.
+        """
+        if self.exposure_by_user is None:
+            return self.exposure
+        folders = users.select(F.floor(F.col("id_usuario") / USERS_PER_FOLDER).alias("folder")).distinct().collect()
+        return self.exposure_by_user.where(F.col(USER_FOLDER).isin([row.folder for row in folders])).drop(USER_FOLDER)
+
     def with_table(self, name: str, df: DataFrame) -> "Model":
         tables = dict(self.tables)
         tables[name] = df

@@ -122,6 +122,11 @@ class _FS:
         self.fs.delete(self.path(p), True)
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Writes a small UTF-8 file to any storage that Spark can reach."""
+    _FS(spark, path).write_text(path, text)
+
+
 class ModelStore:
     """A folder of model versions."""
 
