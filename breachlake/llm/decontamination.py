@@ -44,6 +44,10 @@ class ItemIndex:
     impacts: np.ndarray
     n_blocks: int
     passage_words: int
+    item_words: np.ndarray  # length of each item
+    item_bounds: np.ndarray  # of each item's terms in the next two
+    item_terms: np.ndarray  # hashes, ascending within an item
+    item_impacts: np.ndarray
 
 
 def _ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -94,6 +98,8 @@ def build_index(texts: list[str], statistics: ItemStatistics | None = None) -> I
     weight = np.log1p((statistics.n_items - found_in + 0.5) / (found_in + 0.5))
     impact = weight[term] * times * (K1 + 1) / (times + K1 * (1 - B + B * length[item] * statistics.n_items / statistics.n_words))
     impact /= np.bincount(item, impact, len(texts))[item]
+    by_item = np.argsort(item, kind="stable")
+    own = length, np.searchsorted(item[by_item], np.arange(len(texts) + 1)), hashes[term[by_item]], impact[by_item]
     highest = np.zeros(len(hashes))
     np.maximum.at(highest, term, impact)
     number = np.empty(len(hashes), np.int64)
@@ -104,7 +110,7 @@ def build_index(texts: list[str], statistics: ItemStatistics | None = None) -> I
     keys = term * n_blocks + item // BLOCK_ITEMS
     starts = _starts(keys)
     blocks = keys[starts]
-    return ItemIndex(hashes, number, np.sort(highest), blocks, np.maximum.reduceat(impact, starts), np.append(starts, len(keys)), np.searchsorted(blocks, np.arange(len(hashes) + 1) * n_blocks), item, impact, n_blocks, 2 * statistics.longest)
+    return ItemIndex(hashes, number, np.sort(highest), blocks, np.maximum.reduceat(impact, starts), np.append(starts, len(keys)), np.searchsorted(blocks, np.arange(len(hashes) + 1) * n_blocks), item, impact, n_blocks, 2 * statistics.longest, *own)
 
 
 def retrieve(index: ItemIndex, passage: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,6 +156,25 @@ def retrieve(index: ItemIndex, passage: np.ndarray, hashes: np.ndarray) -> tuple
     return pairs[good] // n_items, pairs[good] % n_items, score[good]
 
 
+def own_stretches(index: ItemIndex, item: int, hashes: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, int, float]]:
+    """Start, end and score of a text's stretches that reach the threshold for an item.
+
+    Stretches are twice as long as the item and start at every multiple of its length, so a copy of it
+    lies wholly in one. Only those that begin in the passage from start to stop, or just before, count.
+    """
+    size = int(index.item_words[item])
+    terms, impacts = (of[index.item_bounds[item] : index.item_bounds[item + 1]] for of in (index.item_terms, index.item_impacts))
+    first = max(0, start // size - 1) * size
+    held = hashes[first : stop + size]
+    slot = np.minimum(np.searchsorted(terms, held), len(terms) - 1)
+    at = np.flatnonzero(terms[slot] == held)
+    number, slot = at // size, slot[at]
+    pairs = np.unique(np.concatenate((number, number[number > 0] - 1)) * len(terms) + np.concatenate((slot, slot[number > 0])))
+    scores = np.bincount(pairs // len(terms), impacts[pairs % len(terms)])
+    for k in np.flatnonzero(scores >= THRESHOLD).tolist():
+        yield first + k * size, first + (k + 2) * size, float(scores[k])
+
+
 def question_and_answer(text: str) -> tuple[str, str]:
     """An item's last sentence or line is its answer, the rest the question.
 
@@ -182,15 +207,14 @@ def _search(index: ItemIndex, ids: pa.Array, parts: list[list[tuple[bool, np.nda
                 earlier = half > 0
                 passage = np.concatenate((base[text] + half, (base[text] + half - 1)[earlier]))
                 best: dict[tuple[int, int], tuple[float, float, float]] = {}
-                for p, item, score in zip(*retrieve(index, passage, np.concatenate((words.hashes, words.hashes[earlier]))), strict=True):
+                for p, item, _ in zip(*retrieve(index, passage, np.concatenate((words.hashes, words.hashes[earlier]))), strict=True):
                     row = int(np.searchsorted(base, p, "right")) - 1
-                    start = (p - base[row]) * step
-                    stop = start + index.passage_words
-                    held = words.hashes[words.first[row] + start : min(words.first[row] + stop, words.first[row + 1])]
-                    held_runs = runs[bounds[row] + start : min(bounds[row] + stop, bounds[row + 1])]
-                    overlaps = [float(np.isin(wanted, held_runs if long else held).mean()) if len(wanted) else 1.0 for long, wanted in parts[item]]
-                    if min(overlaps) >= OVERLAP:
-                        best[row, int(item)] = max(best.get((row, int(item)), (0.0, 0.0, 0.0)), (float(score), *overlaps))
+                    start = int(p - base[row]) * step
+                    held, held_runs = words.hashes[words.first[row] : words.first[row + 1]], runs[bounds[row] : bounds[row + 1]]
+                    for a, b, score in own_stretches(index, int(item), held, start, start + index.passage_words):
+                        overlaps = [float(np.isin(wanted, (held_runs if long else held)[a:b]).mean()) if len(wanted) else 1.0 for long, wanted in parts[item]]
+                        if min(overlaps) >= OVERLAP:
+                            best[row, int(item)] = max(best.get((row, int(item)), (0.0, 0.0, 0.0)), (score, *overlaps))
                 rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
                 score, question, answer = np.array(list(best.values()), float).reshape(-1, 3).T
                 yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id").take(pa.array(rows)), "item_id": ids.take(pa.array(items)), "score": score, "question_overlap": question, "answer_overlap": answer})
