@@ -60,6 +60,16 @@ def _starts(sorted_keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate(([True], sorted_keys[1:] != sorted_keys[:-1]))) if len(sorted_keys) else np.zeros(0, np.int64)
 
 
+def _sums(keys: np.ndarray, weights: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys below size, ascending, and the sum of each one's weights, which are positive."""
+    if size <= 16 * len(keys) + 1_000_000:
+        sums = np.bincount(keys, weights, size)
+        found = np.flatnonzero(sums)
+        return found, sums[found]
+    found, of = np.unique(keys, return_inverse=True)
+    return found, np.bincount(of, weights, len(found))
+
+
 @dataclass
 class ItemStatistics:
     """What scores depend on besides the item itself, over all items."""
@@ -136,9 +146,9 @@ def retrieve(index: ItemIndex, passage: np.ndarray, hashes: np.ndarray) -> tuple
     np.maximum.at(rest, passage[~needed], running[~needed])
     lists = index.term_bounds[term[needed]], np.diff(index.term_bounds)[term[needed]]
     at = _ranges(*lists)
-    key, of = np.unique(np.repeat(passage[needed], lists[1]) * index.n_blocks + index.blocks[at] % index.n_blocks, return_inverse=True)
-    bound = np.bincount(of, index.block_highest[at], len(key)) + rest[key // index.n_blocks]
-    key = key[bound >= THRESHOLD - 1e-9]
+    keys = np.repeat(passage[needed], lists[1]) * index.n_blocks + index.blocks[at] % index.n_blocks
+    key, bound = _sums(keys, index.block_highest[at], int(passage[-1] + 1) * index.n_blocks)
+    key = key[bound + rest[key // index.n_blocks] >= THRESHOLD - 1e-9]
     if not len(key):
         return none
     # Score the items of the remaining blocks with all terms of the passage.
@@ -149,11 +159,12 @@ def retrieve(index: ItemIndex, passage: np.ndarray, hashes: np.ndarray) -> tuple
     present = index.blocks[block] == wanted
     postings = np.diff(index.block_bounds)[block[present]]
     at = _ranges(index.block_bounds[block[present]], postings)
-    n_items = index.n_blocks * BLOCK_ITEMS
-    pairs, of = np.unique(np.repeat(np.repeat(key // index.n_blocks, count[group])[present], postings) * n_items + index.items[at], return_inverse=True)
-    score = np.bincount(of, index.impacts[at], len(pairs))
-    good = score >= THRESHOLD
-    return pairs[good] // n_items, pairs[good] % n_items, score[good]
+    # A pair's number is the place of its block among the candidates and that of the item in its block.
+    candidate = np.repeat(np.repeat(np.arange(len(key)), count[group])[present], postings)
+    score = np.bincount(candidate * BLOCK_ITEMS + index.items[at] % BLOCK_ITEMS, index.impacts[at], len(key) * BLOCK_ITEMS)
+    good = np.flatnonzero(score >= THRESHOLD)
+    of = key[good // BLOCK_ITEMS]
+    return of // index.n_blocks, of % index.n_blocks * BLOCK_ITEMS + good % BLOCK_ITEMS, score[good]
 
 
 def own_stretches(index: ItemIndex, item: int, hashes: np.ndarray, start: int, stop: int) -> Iterator[tuple[int, int, float]]:
