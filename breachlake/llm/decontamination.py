@@ -27,6 +27,8 @@ OVERLAP = 0.5
 BLOCK_ITEMS = 32
 #: Items searched for in one pass over the documents; more items take more passes.
 MAX_INDEX_ITEMS = 100_000
+#: Text searched at a time. Its candidates then fit a core's cache, which makes the search several times faster.
+SEARCH_BYTES = 100_000
 
 
 @dataclass
@@ -207,7 +209,7 @@ def _search(index: ItemIndex, ids: pa.Array, parts: list[list[tuple[bool, np.nda
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = index.passage_words // 2
         for batch in batches:
-            for part in text_slices(batch, "text"):
+            for part in text_slices(batch, "text", SEARCH_BYTES):
                 words = split_words(part.column("text"), lower=True, letters_only=True)
                 runs, bounds = shingles(words)
                 # Passages start every half length and overlap, so any item lies wholly in one.
