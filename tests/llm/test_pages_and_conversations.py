@@ -28,8 +28,43 @@ def test_pages_without_an_article_element_lose_the_hosts_template(spark):
     assert texts_of(spark, pages) == [f"Words only of page {i}, many of them here." for i in range(8)]
 
 
+def test_template_slots_decide_within_articles(spark, prose):
+    # Made-up pages: no class name says what the menu, the slogan and the remarks are.
+    def page(i):
+        menu = "".join(f'<li><a href="/{j}">{prose(100 * i + j, 2)}</a></li>' for j in range(4))
+        remarks = "".join(f'<div class="k4"><b class="user">{prose(i + j, 1)}</b> <time>2024-01-0{j}</time><p>{prose(900 + 10 * i + j, 8)}</p></div>' for j in range(1, 4))
+        parts = f"<h1>{prose(i, 4)}</h1><div class='k1'><ul>{menu}</ul></div><p>{prose(i, 30)}</p><div class='k2'>The best site</div><p>{prose(i, 9)}</p>{remarks}"
+        return f"<html><body><div class='k0'>{'<article>' + parts + '</article>' if i % 2 else parts}</div></body></html>"
+
+    for layout in (0, 1):
+        numbers = range(layout, 16, 2)
+        found = texts_of(spark, [(f"https://c{layout}.example/{i}", page(i)) for i in numbers])
+        assert found == [f"{prose(i, 4)} {prose(i, 30)} {prose(i, 9)}" for i in numbers]
+
+
+def test_copies_of_one_article_are_no_template(spark, prose):
+    page = f"<article><h1>Title</h1><p>{prose(1, 30)}</p><ul><li>{prose(2, 5)}</li></ul></article>"
+    expected = f"Title {prose(1, 30)} {prose(2, 5)}"
+    assert texts_of(spark, [(f"https://d.example/{i}", page) for i in range(9)]) == [expected] * 9
+    others = [(f"https://d.example/x{i}", f"<article><h1>{prose(50 + i, 3)}</h1><p>{prose(70 + i, 30)}</p></article>") for i in range(6)]
+    assert texts_of(spark, [(f"https://d.example/{i}", page) for i in range(9)] + others)[:9] == [expected] * 9
+
+
+def test_only_whole_names_of_side_parts_count(spark):
+    page = '<article><p>One</p><svg/><p>Two</p><button>Go</button><svg><p>Three</p><section class="social-security">Four</section><div class="search-engine-history">Five</div><div class="socialShare">Six</div></article>'
+    assert texts_of(spark, [("https://e.example/", page)]) == ["One Two Three Four Five"]
+
+
 def test_odd_pages(spark):
-    assert texts_of(spark, [("x", None), ("x", ""), ("x", "just text"), ("x", "<p>a < b <unclosed"), ("x", "<" * 50_000)])[:3] == ["", "", "just text"]
+    pages = [None, "", "just text", "<p>a < b <unclosed", "<" * 50_000, "<p>a<!-->b<!-- c", "</div></p>x<script>y", "<p>&#x41;&amp;lt;&nbsp; b"]
+    assert texts_of(spark, [("x", page) for page in pages]) == ["", "", "just text", "a < b <unclosed", "<" * 50_000, "ab", "x", "A&lt; b"]
+    assert texts_of(spark, [(None, "<h1>a</h1>b")] * 2) == ["a b"] * 2
+
+
+def test_no_pages_and_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>a", "b", 2)], "page_id bigint, url string, html string, host string, page int")
+    assert [tuple(r) for r in html_text.extract_main_text(pages).collect()] == [(1, "u", "a")]
+    assert html_text.extract_main_text(pages.where("false")).count() == 0
 
 
 def test_conversations_follow_their_quotations(spark):
