@@ -1,9 +1,9 @@
 """Quality rules with thresholds learned from the data, per language and source.
 
 Each text is measured once. The measures of texts that pass the basic rules feed one mergeable
-quantile sketch per language and source; sketches of small groups are merged into one per
-language, and those into one for the whole table. The thresholds read from them are joined back
-to the measures and decide which texts stay.
+quantile sketch per language and source; these are merged into one per language, and those into
+one for the whole table. The thresholds read from them, blended by the number of texts behind
+them, are joined back to the measures and decide which texts stay.
 """
 
 from __future__ import annotations
@@ -20,25 +20,25 @@ from breachlake.storage.store import checkpoint_root
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-#: Texts that a language and source need for thresholds of their own.
-MIN_GROUP = 100
+#: The wider group's threshold weighs as much as this many texts of a group's own.
+WIDER_WEIGHT = 100
 #: Interquartile ranges beyond the quartile at which a measure counts as an outlier.
 FENCE = 4.0
 SKETCH_K = 800
 
 #: Measures with learned thresholds, and how far each may lie above its group's quartile in any case.
-MEASURES = {"symbol_share": 0.03, "duplicate_line_share": 0.25, "word_length": 5.0}
+#: Good texts differ by as much: hardly one in a thousand lies further above the quartile.
+MEASURES = {"symbol_share": 0.03, "duplicate_line_share": 0.2, "word_length": 1.5}
 
 _SYMBOL = np.zeros(256, bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 _WORD_SPACE = " \t\n\v\f\r"
 
 
-def _duplicate_lines(text: str | None) -> int:
-    if not text or "\n" not in text:
-        return 0
-    lines = [line for line in text.split("\n") if line.strip(_WORD_SPACE)]
-    return len(lines) - len(set(lines))
+def _lines(text: str | None) -> tuple[int, int]:
+    """Lines with a word, and those of them that equal an earlier one."""
+    lines = [line for line in (text or "").split("\n") if line.strip(_WORD_SPACE)]
+    return len(lines), len(lines) - len(set(lines))
 
 
 def _repeated_words(words) -> np.ndarray:
@@ -68,36 +68,40 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             in_word[words.starts] += 1
             in_word[words.ends] -= 1
             begins_character = (words.data & 0xC0) != 0x80
+            lines = np.array([_lines(text) for text in texts.to_pylist()], np.int64).reshape(-1, 2)
             columns = {name: part.column(name) for name in part.schema.names if name != "text"}
             columns |= {
                 "n_words": np.diff(words.first),
                 "word_chars": totals(np.cumsum(in_word[:-1], dtype=np.int8).astype(bool) & begins_character, words.offsets),
                 "n_symbols": totals(_SYMBOL[words.data], words.offsets),
-                "n_dup_lines": np.fromiter(map(_duplicate_lines, texts.to_pylist()), np.int64, len(texts)),
+                "n_dup_lines": lines[:, 1],
                 "n_repeat_words": _repeated_words(words),
+                "n_lines": lines[:, 0],
             }
             yield pa.RecordBatch.from_pydict({k: v if isinstance(v, pa.Array) else pa.array(v, pa.int64()) for k, v in columns.items()})
 
 
 def measure_texts(docs: DataFrame) -> DataFrame:
-    """Word counts and faults of each whole text: doc_id, lang, source and five measures.
+    """Word counts and faults of each whole text: doc_id, lang, source and six measures.
 
     A null text has no words. n_repeat_words counts the words inside any run of five words that
-    the text holds twice or more; n_dup_lines the lines with a word that equal an earlier line.
+    the text holds twice or more; n_lines the lines with a word; n_dup_lines those that equal an
+    earlier line.
     """
     keys = docs.select("doc_id", "lang", "source", "text")
     fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in keys.schema.fields if f.name != "text"]
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines"]
     measured = keys.mapInArrow(_measure, ", ".join(fields + [f"{c} bigint" for c in counts]))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     return measured.withColumn("base_failed", failed)
 
 
 def _shares() -> dict[str, Column]:
+    """The measures compared with thresholds. One repeated line is no fault, however short the text."""
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
     return {
         "symbol_share": F.col("n_symbols") / chars,
-        "duplicate_line_share": F.col("n_dup_lines") / words,
+        "duplicate_line_share": F.greatest(F.col("n_dup_lines") - 1, F.lit(0)) / F.greatest("n_lines", F.lit(1)),
         "word_length": F.col("word_chars") / words,
     }
 
@@ -107,8 +111,9 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
 
     A limit lies FENCE interquartile ranges above the upper quartile, and at least the measure's
     margin above it, so a group in which nearly all texts are alike doesn't reject small
-    differences. A group of fewer than MIN_GROUP texts takes the limits of its language's merged
-    sketch, and a small language those of the whole table.
+    differences. A group's limits are averaged with its language's, and these with the whole
+    table's, by the number of texts; the wider ones weigh like WIDER_WEIGHT texts. So no limit
+    jumps as a group grows.
     """
     shares = _shares()
     good = measured.where(~F.col("base_failed")).select("lang", "source", *(value.alias(name) for name, value in shares.items()))
@@ -129,7 +134,16 @@ def adaptive_thresholds(measured: DataFrame) -> DataFrame:
 
     by_language = limits(merged("lang"), "language", "lang").withColumnRenamed("lang", "_lang")
     overall = limits(merged(), "overall")
-    chosen = F.when(F.col("own_n") >= MIN_GROUP, F.col("own")).when(F.col("language_n") >= MIN_GROUP, F.col("language")).otherwise(F.col("overall"))
+
+    def blend(own: Column, n: Column, wider: Column) -> Column:
+        return (own * n + wider * WIDER_WEIGHT) / (n + WIDER_WEIGHT)
+
+    chosen = F.struct(
+        *(
+            blend(F.col("own")[name], F.col("own_n"), blend(F.col("language")[name], F.col("language_n"), F.col("overall")[name])).alias(name)
+            for name in MEASURES
+        )
+    )
     return (
         limits(own, "own", "lang", "source")
         .join(by_language, F.col("lang").eqNullSafe(F.col("_lang")))
