@@ -65,7 +65,9 @@ def _quoted_texts(parsed: DataFrame) -> DataFrame:
     """message_id and the hash of the text it quotes at level 1, whole or in part (_quoted).
 
     A text that holds enough of a quotation holds one of its rarest pieces, if these make up more
-    than the rest may lack; so common pieces need not be looked up. Equal texts count once.
+    than the rest may lack; so common pieces need not be looked up. Equal texts count once, and so
+    do quotations that have the same pieces in common with other texts: a line that very many
+    replies quote is looked up once for all of them.
     """
     texts = parsed.where("h0 IS NOT NULL").groupBy(F.col("conv_id").alias("_conv"), F.col("h0").alias("_text")).agg(F.min("message_id").alias("_first"), F.max("message_id").alias("_last"), F.array_distinct(F.flatten(F.collect_set("own_pieces"))).alias("_pieces")).checkpoint()
     same_scope, other = F.col("conv_id").eqNullSafe(F.col("_conv")), (F.col("_first") != F.col("message_id")) | (F.col("_last") != F.col("message_id"))
@@ -76,17 +78,25 @@ def _quoted_texts(parsed: DataFrame) -> DataFrame:
     held = texts.select("_conv", "_text", F.explode("_pieces").alias("_piece"))
     holders = held.groupBy("_conv", "_piece").agg(F.count(F.lit(1)).alias("holders"))
     pieces = partial.select("conv_id", "message_id", _length("quoted_pieces").alias("total"), F.explode("quoted_pieces").alias("piece"))
-    counted = pieces.join(holders, same_scope & (F.col("piece") == F.col("_piece")), "left").select("conv_id", "message_id", "total", "piece", F.coalesce("holders", F.lit(0)).alias("holders"))
-    rarer = Window.partitionBy("message_id").orderBy("holders", "piece").rowsBetween(Window.unboundedPreceding, -1)
+    counted = pieces.join(holders, same_scope & (F.col("piece") == F.col("_piece"))).select("conv_id", "message_id", "total", "piece", "holders")
+    quotations = counted.groupBy("conv_id", "message_id", "total").agg(F.array_sort(F.collect_list(F.struct("holders", "piece"))).piece.alias("known"))
+    quotations = quotations.where(_length(F.col("known")) >= COVERED * F.col("total")).withColumn("quotation", F.xxhash64("conv_id", "known")).checkpoint()
+
+    distinct = quotations.select("conv_id", "quotation", "known").dropDuplicates(["quotation"])
+    ranked = distinct.select("conv_id", "quotation", _length(F.col("known")).alias("length"), F.posexplode("known").alias("place", "piece"))
+    rarer = Window.partitionBy("quotation").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     before = F.coalesce(F.sum(F.col("piece").bitwiseAND(F.lit(65535))).over(rarer), F.lit(0))
-    rare = counted.withColumn("before", before).where((F.col("before") <= (1 - COVERED) * F.col("total")) & (F.col("holders") > 0))
-    met = rare.join(held, same_scope & (F.col("piece") == F.col("_piece"))).select(F.col("message_id").alias("_reply"), F.col("_text").alias("_met")).distinct()
+    rare = ranked.withColumn("before", before).where(F.col("before") <= (1 - COVERED) * F.col("length"))
+    met = rare.join(held, same_scope & (F.col("piece") == F.col("_piece"))).select(F.col("quotation").alias("_quotation"), F.col("_text").alias("_met")).distinct()
 
-    pairs = partial.join(met, F.col("message_id") == F.col("_reply")).join(texts, same_scope & (F.col("_met") == F.col("_text")) & other)
-    covered = pairs.withColumn("covered", _length(F.array_intersect("quoted_pieces", "_pieces"))).where(F.col("covered") >= COVERED * _length(F.col("quoted_pieces")))
-    # Of texts that hold equally much, the shortest is quoted most fully.
-    best = covered.groupBy("message_id").agg(F.min(F.struct(-F.col("covered"), _length(F.col("_pieces")), "_first", "_text")).alias("best"))
-    return known.where("_text IS NOT NULL").select("message_id", F.col("_text").alias("_quoted")).union(best.select("message_id", "best._text"))
+    pairs = distinct.join(met, F.col("quotation") == F.col("_quotation")).join(texts, same_scope & (F.col("_met") == F.col("_text")))
+    covered = pairs.select("_quotation", "_first", "_last", "_text", _length(F.array_intersect("known", "_pieces")).alias("covered"), _length(F.col("_pieces")).alias("size"))
+    # Of texts that hold equally much, the shortest is quoted most fully. The second serves replies that are the first themselves.
+    fullest = Window.partitionBy("_quotation").orderBy(F.desc("covered"), "size", "_first", "_text")
+    best = covered.withColumn("rank", F.row_number().over(fullest)).where("rank <= 2")
+    answers = quotations.join(best, F.col("quotation") == F.col("_quotation")).where(other & (F.col("covered") >= COVERED * F.col("total")))
+    chosen = answers.groupBy("message_id").agg(F.min(F.struct("rank", "_text")).alias("best"))
+    return known.where("_text IS NOT NULL").select("message_id", F.col("_text").alias("_quoted")).union(chosen.select("message_id", "best._text"))
 
 
 def link_quotations(parsed: DataFrame) -> DataFrame:
@@ -136,10 +146,12 @@ def rebuild_conversations(messages: DataFrame) -> DataFrame:
 
     Returns conv_id, first_id, depth, message_id, parent_id, role and text; sorted by first_id,
     depth and message_id, every answer follows what it answers. Quotations are linked within a
-    conv_id (a subject, list or mailbox; null where that is unknown). Rows that repeat a message_id count once. Null texts are
+    conv_id (a subject, list or mailbox; null where that is unknown). Of rows that
+    repeat a message_id the smallest counts. Null texts are
     empty; messages that quote nothing known start a conversation.
     """
     checkpoint_root(messages.sparkSession)
-    parsed = parse_quotations(messages.where("message_id IS NOT NULL").dropDuplicates(["message_id"])).checkpoint()
+    first = messages.where("message_id IS NOT NULL").groupBy("message_id").agg(F.min(F.struct("conv_id", "role", "text")).alias("row"))
+    parsed = parse_quotations(first.select("message_id", "row.*")).checkpoint()
     order = reply_order(link_quotations(parsed)).withColumnRenamed("message_id", "_id")
     return parsed.join(order, F.col("message_id") == F.col("_id")).select("conv_id", "first_id", "depth", "message_id", "parent_id", "role", "text")

@@ -1,5 +1,6 @@
 """Main text of made-up pages, conversations rebuilt from made-up mails, and the whole pipeline."""
 
+import time
 import uuid
 
 from breachlake.llm import html_text, quotations
@@ -108,6 +109,27 @@ def test_partial_quotations_find_their_original(spark):
     assert {r.message_id: (r.first_id, r.parent_id) for r in found} == {50: (50, None), 51: (51, None), 40: (50, 50), 30: (50, 50), 20: (50, 40), 10: (10, None)}
 
 
+def test_replies_that_quote_one_common_line(spark):
+    # Made-up mails: every original ends alike, and the replies quote only that, some with a line nobody wrote.
+    n = 6000
+    originals = [(None, i, "ann", f"Letter {i} has words of its own.\nBest regards to all of you.") for i in range(n)]
+    replies = [(None, n + i, "bob", f"> Best regards to all of you.\n{f'> No {i}.' if i % 2 else ''}\nAnswer {i}") for i in range(n)]
+    started = time.monotonic()
+    rows = quotations.rebuild_conversations(spark.createDataFrame(originals + replies, "conv_id bigint, message_id bigint, role string, text string")).collect()
+    # All pairs, 36 million, would take many minutes.
+    assert time.monotonic() - started < 120
+    assert len(rows) == 2 * n and {r.parent_id for r in rows if r.message_id >= n} == {0}
+
+
+def test_odd_messages(spark):
+    columns = "conv_id bigint, message_id bigint, role string, text string, h0 string, known int"
+    mails = [(1, 1, "a", "b", "x", 1), (1, 1, "a", "a", "y", 2), (1, None, "a", "c", "", 3), (1, 2, None, "> a\nyes", "", 4), (1, 3, None, "", "", 5)]
+    messages = spark.createDataFrame(mails, columns)
+    rows = quotations.rebuild_conversations(messages).collect()
+    assert {(r.message_id, r.parent_id, r.text) for r in rows} == {(1, None, "a"), (2, 1, "yes"), (3, None, "")}
+    assert quotations.rebuild_conversations(messages.where("false")).count() == 0
+
+
 def test_pipeline_stages_act_on_planted_documents(spark, make_docs, prose, scratch, documents, labels):
     import corpus_pipeline
 
