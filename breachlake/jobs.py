@@ -408,6 +408,8 @@ notification_lags = _on_model(R.notification_lag_distribution)
 impact_cube = _on_model(R.breach_impact_cube)
 data_type_pairs = _on_model(R.data_types_exposed_together)
 monthly_victims = _on_model(R.new_and_repeat_victims)
+attacks_repeated = _on_model(R.repeated_attacks)
+affected_user_groups = _on_model(R.anonymous_release)
 
 
 def breach_metrics_report(spark: SparkSession, source_dir: str, code: str | None = None) -> DataFrame:

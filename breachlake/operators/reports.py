@@ -507,6 +507,87 @@ def new_and_repeat_victims(model: Model) -> DataFrame:
     return rows.select("mes", "usuarios", "usuarios_nuevos", (F.col("usuarios") - F.col("usuarios_nuevos")).alias("usuarios_repetidos"), so_far.alias("usuarios_acumulados"))
 
 
+def repeated_attacks(model: Model) -> DataFrame:
+    """Breaches that struck an organisation through a vector it had already detected before.
+
+    A breach's forerunners have its organisation and vector and were detected on a day before it
+    occurred. ``previas`` counts them; ``codigo_brecha_anterior`` is the one detected last, by code where
+    several were, and ``dias_transcurridos`` the days since then.
+
+    Breaches are first combined by day, so the running counts of an organisation and vector pass over
+    one row per calendar day, however many breaches they have.
+    """
+    attack = ["id_organizacion", "id_vector_ataque"]
+    events = F.array(
+        F.struct(F.col("fecha_ocurrencia_brecha").alias("dia"), F.lit(None).cast("string").alias("detectada")),
+        F.struct(F.col("fecha_deteccion_brecha").alias("dia"), F.col("codigo_brecha").alias("detectada")),
+    )
+    days = model.breach.select(*attack, F.inline(events)).groupBy(*attack, "dia").agg(F.count("detectada").alias("n"), F.max("detectada").alias("ultima"))
+    before = Window.partitionBy(*attack).orderBy("dia").rowsBetween(Window.unboundedPreceding, -1)
+    detection = F.when(F.col("n") > 0, F.struct(F.col("dia").alias("fecha"), F.col("ultima").alias("codigo")))
+    forerunners = days.select(
+        *attack,
+        F.col("dia").alias("fecha_ocurrencia_brecha"),
+        F.sum("n").over(before).alias("previas"),
+        F.last(detection, ignorenulls=True).over(before).alias("anterior"),
+    ).where("previas > 0")
+    return (
+        model.breach.select(*attack, "codigo_brecha", "fecha_ocurrencia_brecha")
+        .join(forerunners, [*attack, "fecha_ocurrencia_brecha"])
+        .join(model.organization.select("id_organizacion", "nombre_organizacion"), "id_organizacion")
+        .join(F.broadcast(model.vector), "id_vector_ataque")
+        .select(
+            "codigo_brecha",
+            "nombre_organizacion",
+            "nombre_vector_ataque",
+            "fecha_ocurrencia_brecha",
+            "previas",
+            F.col("anterior.codigo").alias("codigo_brecha_anterior"),
+            F.date_diff("fecha_ocurrencia_brecha", "anterior.fecha").alias("dias_transcurridos"),
+        )
+    )
+
+
+def anonymous_release(model: Model, k: int = 10) -> DataFrame:
+    """Affected users in groups of at least ``k`` who share all that is said of them.
+
+    A user is described by residence country, sector of the organisation and highest sensitivity level
+    exposed (0: none). Users in a group smaller than ``k`` are described again without the level, then
+    without the sector, then without the country (null: not said). The fewer than ``k`` who are left appear nowhere.
+
+    Users are counted per description first; the rounds only see these counts, whose number the
+    catalogues bound.
+    """
+    levels = F.broadcast(_type_levels(model).select("id_tipo_dato_expuesto", "nivel_categoria_sensibilidad"))
+    exposed = (
+        model.exposure.select("id_usuario", "id_tipo_dato_expuesto")
+        .join(levels, "id_tipo_dato_expuesto")
+        .groupBy("id_usuario")
+        .agg(F.max("nivel_categoria_sensibilidad").alias("nivel"), F.count(F.lit(1)).alias("n"))
+    )
+    sector_of = model.organization.select("id_organizacion", "id_sector_economico").join(F.broadcast(model.sector), "id_sector_economico")
+    traits = ["pais_residencia", "nombre_sector_economico", "nivel_sensibilidad_maximo"]
+    groups = (
+        model.user.select("id_usuario", "id_organizacion", F.col("id_pais_residencia_usuario").alias("id_pais"))
+        .join(F.broadcast(model.country.withColumnRenamed("nombre_pais", "pais_residencia")), "id_pais")
+        .join(sector_of, "id_organizacion")
+        .join(exposed, "id_usuario", "left")
+        .withColumn("nivel_sensibilidad_maximo", F.coalesce("nivel", F.lit(0)).cast("smallint"))
+        .groupBy(*traits)
+        .agg(F.count(F.lit(1)).alias("usuarios"), F.coalesce(F.sum("n"), F.lit(0)).alias("exposiciones"))
+        .withColumn("dichos", F.when(F.col("usuarios") >= k, len(traits)))
+    )
+    for said in (2, 1):
+        waiting = F.sum(F.when(F.col("dichos").isNull(), F.col("usuarios"))).over(Window.partitionBy(*traits[:said]))
+        groups = groups.withColumn("juntos", waiting).withColumn("dichos", F.coalesce("dichos", F.when(F.col("juntos") >= k, said)))
+    return (
+        groups.select(*(F.when(F.col("dichos") > i, F.col(c)).alias(c) for i, c in enumerate(traits)), "usuarios", "exposiciones")
+        .groupBy(*traits)
+        .agg(F.sum("usuarios").alias("usuarios"), F.sum("exposiciones").alias("exposiciones"))
+        .where(F.col("usuarios") >= k)
+    )
+
+
 def rebuild_flat(model: Model) -> DataFrame:
     """The typed flat extract rebuilt from the model: one row per stored exposure."""
     org = (
@@ -639,3 +720,43 @@ LEFT JOIN tipo_dato_expuesto t ON t.id_tipo_dato_expuesto = e.id_tipo_dato_expue
 LEFT JOIN categoria_sensibilidad c ON c.id_categoria_sensibilidad = t.id_categoria_sensibilidad
 GROUP BY o.nombre_organizacion
 """
+
+REPEATED_ATTACKS_SQL = LENIENT_MODEL_SQL + """
+SELECT b.codigo_brecha, o.nombre_organizacion, v.nombre_vector_ataque, b.fecha_ocurrencia_brecha, count(*) AS previas,
+       last(a.codigo_brecha ORDER BY a.fecha_deteccion_brecha, a.codigo_brecha) AS codigo_brecha_anterior,
+       CAST(b.fecha_ocurrencia_brecha - max(a.fecha_deteccion_brecha) AS INTEGER) AS dias_transcurridos
+FROM brecha_seguridad b
+JOIN brecha_seguridad a ON a.id_organizacion = b.id_organizacion AND a.id_vector_ataque = b.id_vector_ataque
+                       AND a.fecha_deteccion_brecha < b.fecha_ocurrencia_brecha
+JOIN organizacion o ON o.id_organizacion = b.id_organizacion
+JOIN vector_ataque v ON v.id_vector_ataque = b.id_vector_ataque
+GROUP BY b.codigo_brecha, o.nombre_organizacion, v.nombre_vector_ataque, b.fecha_ocurrencia_brecha
+"""
+
+ANONYMOUS_RELEASE_SQL = LENIENT_MODEL_SQL + """,
+persona AS (
+  SELECT u.id_usuario, p.nombre_pais AS pais, s.nombre_sector_economico AS sector,
+         CAST(COALESCE(max(c.nivel_categoria_sensibilidad), 0) AS SMALLINT) AS nivel, count(e.id_usuario) AS n
+  FROM usuario u
+  JOIN pais p ON p.id_pais = u.id_pais_residencia_usuario
+  JOIN organizacion o ON o.id_organizacion = u.id_organizacion
+  JOIN sector_economico s ON s.id_sector_economico = o.id_sector_economico
+  LEFT JOIN brecha_usuario_tipo_dato e ON e.id_usuario = u.id_usuario
+  LEFT JOIN tipo_dato_expuesto t ON t.id_tipo_dato_expuesto = e.id_tipo_dato_expuesto
+  LEFT JOIN categoria_sensibilidad c ON c.id_categoria_sensibilidad = t.id_categoria_sensibilidad
+  GROUP BY ALL
+),
+primera AS (SELECT *, count(*) OVER (PARTITION BY pais, sector, nivel) AS juntos FROM persona),
+segunda AS (SELECT * EXCLUDE juntos, count(*) OVER (PARTITION BY pais, sector) AS juntos FROM primera WHERE juntos < 10),
+tercera AS (SELECT * EXCLUDE juntos, count(*) OVER (PARTITION BY pais) AS juntos FROM segunda WHERE juntos < 10),
+cuarta AS (SELECT * EXCLUDE juntos, count(*) OVER () AS juntos FROM tercera WHERE juntos < 10),
+publicada AS (
+  SELECT pais, sector, nivel, n FROM primera WHERE juntos >= 10
+  UNION ALL SELECT pais, sector, NULL, n FROM segunda WHERE juntos >= 10
+  UNION ALL SELECT pais, NULL, NULL, n FROM tercera WHERE juntos >= 10
+  UNION ALL SELECT NULL, NULL, NULL, n FROM cuarta WHERE juntos >= 10
+)
+SELECT pais AS pais_residencia, sector AS nombre_sector_economico, nivel AS nivel_sensibilidad_maximo,
+       count(*) AS usuarios, CAST(sum(n) AS BIGINT) AS exposiciones
+FROM publicada GROUP BY ALL
+"""

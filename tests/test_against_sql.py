@@ -49,6 +49,8 @@ CASES = [
     (jobs.model_levels_out_of_range, Q.CHECK_LEVEL_RANGE_SQL),
     (jobs.model_measures_out_of_bounds, Q.CHECK_MEASURE_BOUNDS_SQL),
     (jobs.request_matches_ignoring_case_and_accents, R.REQUEST_MATCH_CI_AI_SQL),
+    (jobs.attacks_repeated, R.REPEATED_ATTACKS_SQL),
+    (jobs.affected_user_groups, R.ANONYMOUS_RELEASE_SQL),
 ]
 
 

@@ -193,3 +193,37 @@ def test_exported_names_keep_spaces_commas_and_quotes(spark, scratch):
     names = ["  Acme ", 'Uno, "Dos"', "Tres\t", "Cuatro"]
     report = spark.createDataFrame([(i, n) for i, n in enumerate(names)], "orden int, nombre string").orderBy("orden")
     assert [r.nombre for r in export_csv(report, f"{scratch}/export-{uuid.uuid4().hex}").collect()] == names
+
+
+def test_repeated_attacks(spark):
+    def attack(n, occurred, detected, **values):
+        return user(1, codigo_brecha=f"BR-{n:07d}", fecha_ocurrencia=occurred, fecha_deteccion=detected, **values)
+
+    lines = [
+        attack(1, "2020-01-01", "2020-02-01"),
+        attack(2, "2020-01-15", "2020-02-01"),
+        attack(3, "2020-02-01", "2020-02-01"),  # struck on the day of the detections, so none came before
+        attack(4, "2020-02-02", "2020-03-01"),
+        attack(5, "2020-02-20", "2020-02-25"),  # breach 4 was still undetected
+        attack(6, "2021-01-01", "2021-01-01", vector_ataque="Ransomware"),
+        attack(7, "2021-01-01", "2021-01-01"),
+    ]
+    rows = R.repeated_attacks(build_in_memory(flat_rows(spark, lines))).select("codigo_brecha", "previas", "codigo_brecha_anterior", "dias_transcurridos")
+    assert sorted(map(tuple, rows.collect())) == [
+        ("BR-0000004", 3, "BR-0000003", 1),
+        ("BR-0000005", 3, "BR-0000003", 19),
+        ("BR-0000007", 5, "BR-0000004", 306),
+    ]
+
+
+def test_anonymous_release_describes_users_less_finely_until_enough_share_it(spark):
+    countries = ["Peru"] * 3 + ["Peru"] * 2 + ["Chile"] * 2 + ["Cuba"]
+    kinds = [{}] * 3 + [MAIL] + [{"tipo_dato_expuesto": "Huella", "categoria_sensibilidad_dato": "Alta"}] + [{}, MAIL] + [{}]
+    lines = [user(n, pais_residencia_usuario=country, **kind) for n, (country, kind) in enumerate(zip(countries, kinds, strict=True))]
+    model = build_in_memory(flat_rows(spark, lines))
+    released = {tuple(r) for r in R.anonymous_release(model, k=2).collect()}
+    # Three share everything, two pairs only country and sector; nobody shares Cuba.
+    assert released == {("Peru", "Salud", 4, 3, 3), ("Peru", "Salud", None, 2, 2), ("Chile", "Salud", None, 2, 2)}
+    assert {tuple(r) for r in R.anonymous_release(model, k=4).collect()} == {("Peru", "Salud", None, 5, 5)}
+    assert {tuple(r) for r in R.anonymous_release(model, k=6).collect()} == {(None, None, None, 8, 8)}
+    assert R.anonymous_release(model, k=9).isEmpty()
