@@ -38,7 +38,7 @@ REPORT_DATE = dt.date(2026, 9, 22)
 SAMPLE_USER = "US-0000001"
 
 # Raised when load rules or the stored layout change, so that reports load the extract anew.
-RULES_VERSION = 3
+RULES_VERSION = 4
 
 COUNTS_SCHEMA = StructType([StructField("tabla", StringType()), StructField("registros", LongType())])
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from breachlake.functions import concat_ifnull, date_minus_year, days_between, default_current_date
 from breachlake.operators.normalize import LENIENT_MODEL_SQL
-from breachlake.schema import CRITICAL_LEVEL, FLAT_COLUMNS, Model
+from breachlake.schema import BREACH, CRITICAL_LEVEL, FLAT_COLUMNS, USER, Model
 
 REFUSAL_PREFIX = "No existe un usuario con código "
 REFUSAL_EMPTY = "(vacío)"
@@ -69,10 +69,10 @@ def critical_breaches(model: Model, as_of: _dt.date | str | None = None) -> Data
     leaked. Ordered by users descending, then breach code.
     """
     end = default_current_date(as_of)
-    start = date_minus_year(end)
+    start, end = model.breach.sparkSession.sql("SELECT 1").select(date_minus_year(end), end).first()
     severe = model.severity.where(F.col("nivel_severidad_incidente") >= 3).select("id_severidad_incidente")
     candidates = (
-        model.breach.where(F.col("fecha_deteccion_brecha").between(start, end))
+        model.rows_between(BREACH.name, start, end)
         .join(F.broadcast(severe), "id_severidad_incidente", "left_semi")
         .select("id_brecha_seguridad", "codigo_brecha", "id_organizacion", "id_vector_ataque", "fecha_deteccion_brecha")
     )
@@ -115,7 +115,7 @@ def user_id(model: Model, code: str | None) -> int | None:
     """Resolves a user code to its id (codes are unique, so at most one row reaches the driver)."""
     if code is None:
         return None
-    rows = model.user.where(F.col("codigo_usuario") == F.lit(code)).select("id_usuario").limit(1).collect()
+    rows = model.rows_between(USER.name, code, code).select("id_usuario").limit(1).collect()
     return rows[0][0] if rows else None
 
 

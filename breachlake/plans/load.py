@@ -30,7 +30,7 @@ from breachlake.operators import normalize as N
 from breachlake.operators import quality as Q
 from breachlake.operators.pending import LINE_ID, lines_set_aside, lines_to_retry, pending_report, waiting_lines
 from breachlake.operators.statistics import column_sketches, merge_sketches, statistics_from_sketches
-from breachlake.schema import EXPOSURE, TABLES, TABLE_NAMES, Model
+from breachlake.schema import EXPOSURE, SEARCHED, TABLES, TABLE_NAMES, Model
 from breachlake.storage.store import BY_USER, ERASED, SET_ASIDE, SETTLED, ModelStore, checkpoint_root
 
 CATALOGUE_LIMIT = 32767  # ids of catalogues are smallint
@@ -245,7 +245,7 @@ def load_model(
         lambda: put("organizacion", N.entity_organization(values.organizations, sector, country, old("organizacion"))),
     )
     breach, user = _in_parallel(
-        lambda: put("brecha_seguridad", N.entity_breach(values.breaches, organization, vector, severity, old("brecha_seguridad"))),
+        lambda: put("brecha_seguridad", N.entity_breach(values.breaches, organization, vector, severity, old("brecha_seguridad")), [SEARCHED["brecha_seguridad"]]),
         lambda: put("usuario", N.entity_user(without_erased(values.users, erased), organization, country, old("usuario"))),
     )
 

@@ -6,6 +6,7 @@ and downstream jobs read; the Python API around them is English.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -288,6 +289,10 @@ TABLES: tuple[TableSpec, ...] = (
     EXPOSURE,
 )
 TABLE_NAMES = [t.name for t in TABLES]
+
+#: The column by which a table is searched. Its rows are stored in this order, and the smallest and largest
+#: value of each stored file are kept.
+SEARCHED = {BREACH.name: "fecha_deteccion_brecha", USER.name: "codigo_usuario"}
 SPECS = {t.name: t for t in TABLES}
 
 
@@ -297,6 +302,8 @@ class Model:
 
     tables: dict[str, DataFrame] = field(default_factory=dict)
     exposure_by_user: DataFrame | None = None
+    #: Reads a stored table's files that may hold values of its search column between two given ones.
+    read_between: Callable[[str, object, object], DataFrame] | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         return self.tables[name]
@@ -360,10 +367,15 @@ class Model:
         folders = users.select(F.floor(F.col("id_usuario") / USERS_PER_FOLDER).alias("folder")).distinct().collect()
         return self.exposure_by_user.where(F.col(USER_FOLDER).isin([row.folder for row in folders])).drop(USER_FOLDER)
 
+    def rows_between(self, name: str, lowest: object, highest: object) -> DataFrame:
+        """A table's rows whose search column lies between two values, from as few stored files as possible."""
+        rows = self.tables[name] if self.read_between is None else self.read_between(name, lowest, highest)
+        return rows.where(F.col(SEARCHED[name]).between(F.lit(lowest), F.lit(highest)))
+
     def with_table(self, name: str, df: DataFrame) -> "Model":
         tables = dict(self.tables)
         tables[name] = df
-        return Model(tables, None if name == EXPOSURE.name else self.exposure_by_user)
+        return Model(tables, None if name == EXPOSURE.name else self.exposure_by_user, None if name in SEARCHED else self.read_between)
 
 
 def conform(df: DataFrame, spec: TableSpec) -> DataFrame:

@@ -4,6 +4,7 @@ Layout under a store root::
 
     root/commits/v000001-0.json           where each table of version 1 lives; written last
     root/data/<load>/<table>/part-*       folders that one load writes
+    root/data/<load>/<table>/_ranges.json smallest and largest value of each file's search column
     root/exposure_by_user/carga=<load>/   its exposures again, in folders of consecutive users
     root/refused/*.json                   what was refused, and why
     root/retired/*.json                   folders that no version names any more
@@ -34,12 +35,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlake.errors import VersionConflict
-from breachlake.schema import EXPOSURE, SPECS, TABLE_NAMES, USER_FOLDER, USERS_PER_FOLDER, Model, conform
+from breachlake.schema import EXPOSURE, SEARCHED, SPECS, TABLE_NAMES, USER_FOLDER, USERS_PER_FOLDER, Model, conform
 
 BY_USER = "exposure_by_user"
 #: Stored beside the tables: lines whose exposure could not be stored, those stored later, and the
 #: digests of erased user codes.
 SET_ASIDE, SETTLED, ERASED = "lineas_apartadas", "lineas_resueltas", "usuarios_borrados"
+RANGES = "_ranges.json"
 _COMMIT_RE = re.compile(r"^v(\d{6})-(\d+)\.json$")
 _COMMIT_LOCK = threading.Lock()
 _made_here: set[str] = set()
@@ -180,7 +182,8 @@ class ModelStore:
 
     def model_at(self, locations: dict[str, list[str]]) -> Model:
         by_user = self.read_by_user(locations[BY_USER]) if locations.get(BY_USER) else None
-        return Model({name: self.read_table_path(name, locations[name]) for name in TABLE_NAMES if name in locations}, by_user)
+        tables = {name: self.read_table_path(name, locations[name]) for name in TABLE_NAMES if name in locations}
+        return Model(tables, by_user, lambda name, lowest, highest: self.read_between(name, locations[name], lowest, highest))
 
     def read_by_user(self, paths: list[str]) -> DataFrame:
         """The copy by user. The folders of one store are read as one table, however many loads wrote them."""
@@ -195,6 +198,20 @@ class ModelStore:
         paths = [paths] if isinstance(paths, str) else list(paths)
         return self.spark.read.schema(SPECS[name].schema).parquet(*paths)
 
+    def read_between(self, name: str, folders: list[str], lowest: object, highest: object) -> DataFrame:
+        """A table's rows from the files that may hold values of its search column between two; others come along.
+
+        Dates and codes sort as text as they do by value. A folder without noted ranges is read whole.
+        """
+        found = []
+        for folder in folders:
+            if not self._fs.exists(f"{folder}/{RANGES}"):
+                found.append(folder)
+                continue
+            ranges = json.loads(self._fs.read_text(f"{folder}/{RANGES}"))
+            found += [f"{folder}/{file}" for file, (low, high) in ranges.items() if low <= str(highest) and high >= str(lowest)]
+        return self.read_table_path(name, found) if found else self.read_table_path(name, folders).where(F.lit(False))
+
     def read_side(self, name: str, version: int | None = None) -> DataFrame | None:
         """What a version keeps beside its tables under this name, or None."""
         version = version if version is not None else self.current_version()
@@ -263,9 +280,18 @@ class VersionWriter:
             out = out.sortWithinPartitions(*sort_by)
         location = self._own(f"{self.path}/{name}-{uuid.uuid4().hex[:8]}")
         out.write.mode("error").parquet(location)
+        if name in SEARCHED:
+            self._note_ranges(name, location)
         self.locations[name] = list(base or []) + [location]
         return self.store.read_table_path(name, self.locations[name])
 
+    def _note_ranges(self, name: str, location: str) -> None:
+        """Keeps the range of each file's values beside the files; one entry per file, as in a listing."""
+        value = F.col(SEARCHED[name]).cast("string").alias("value")
+        rows = self.store.read_table_path(name, location).select(F.col("_metadata.file_name").alias("file"), value)
+        files = rows.groupBy("file").agg(F.min("value").alias("low"), F.max("value").alias("high")).where("low IS NOT NULL")
+        self.store._fs.write_text(f"{location}/{RANGES}", json.dumps({row.file: [row.low, row.high] for row in files.collect()}))
+
     def write_by_user(self, exposure: DataFrame, partitions: int, base: list[str] | None = None) -> None:
         """Stores the exposures this version adds once more, arranged by user."""
         location = self._own(f"{self.store.root}/{BY_USER}/carga={uuid.uuid4().hex}")

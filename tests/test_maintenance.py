@@ -1,5 +1,6 @@
 """Stored models over time: lines tried again, concurrent appends, compaction, corrections, erasure."""
 
+import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -213,3 +214,27 @@ def test_a_withdrawn_file_leaves_what_others_support(spark, scratch, store):
     assert natural_exposures(model) == natural_exposures(alone.read())
     P.append_delivery(store, flat_rows(spark, first))
     assert {r.codigo_usuario for r in store.read().user.collect()} == set(before)
+
+
+# --- searches that open few files ---
+
+
+def test_searches_open_only_files_that_may_hold_the_values(spark, store):
+    lines = [user(n, codigo_brecha=f"BR-{n * 7 % 40:07d}", fecha_ocurrencia="2000-01-01", fecha_deteccion=f"{2001 + n % 20}-03-04") for n in range(40)]
+    P.lenient_load(store, flat_rows(spark, lines))
+    P.append_delivery(store, flat_rows(spark, [user(90, codigo_brecha="BR-0000090", fecha_deteccion="2026-05-05", archivo="lote_0002.csv")]))
+
+    model = store.read()
+    whole = len(model.breach.inputFiles())
+    for first, last, found in [("2003-01-01", "2004-12-31", 4), ("2026-05-05", "2026-05-05", 1), ("2001-03-04", "2026-12-31", 41), ("1990-01-01", "1999-12-31", 0)]:
+        rows = model.rows_between("brecha_seguridad", dt.date.fromisoformat(first), dt.date.fromisoformat(last))
+        assert rows.count() == found
+        assert found > 4 or len(rows.inputFiles()) < whole
+    assert [r.codigo_usuario for r in model.rows_between("usuario", "US-0000007", "US-0000007").collect()] == ["US-0000007"]
+    assert len(model.rows_between("usuario", "US-0000007", "US-0000007").inputFiles()) == 1
+    M.compact(store)
+    model = store.read()
+    assert model.rows_between("brecha_seguridad", dt.date(2003, 1, 1), dt.date(2004, 12, 31)).count() == 4
+    assert model.rows_between("usuario", "US-0000090", "US-0000090").count() == 1
+    # A replaced table is searched itself.
+    assert model.with_table("usuario", model.user.limit(0)).rows_between("usuario", "US-0000090", "US-0000090").isEmpty()
