@@ -33,6 +33,7 @@ from breachlake.sources.delivery import header_check, parse_delivery_lines
 from breachlake.sources.flat import read_staged_flat
 from breachlake.storage.export import export_csv
 from breachlake.storage.store import ModelStore, checkpoint_root
+from breachlake.streaming.requests import access_cases, answer_cases, keep_requests
 
 REPORT_DATE = dt.date(2026, 9, 22)
 SAMPLE_USER = "US-0000001"
@@ -391,6 +392,15 @@ def request_histories(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.access_request_histories(published_model(spark, source_dir), access_requests(spark, source_dir))
 
 
+def access_request_cases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reads the access requests as a stream, merges each person's repeated ones into cases and answers each case once."""
+    model, folder = published_model(spark, source_dir), f"{_work_root(spark)}/runs/access-requests-{uuid.uuid4().hex[:12]}"
+    kept = keep_requests(spark, model, f"{source_dir}/solicitudes_acceso*.parquet", folder)
+    cases = access_cases(kept, model).checkpoint()
+    answer_cases(cases, model, folder)
+    return cases
+
+
 def request_matches_ignoring_case_and_accents(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.request_match_ci_ai(published_model(spark, source_dir), access_requests(spark, source_dir))
 

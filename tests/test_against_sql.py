@@ -6,6 +6,7 @@ from breachlake import jobs
 from breachlake.operators import normalize as N
 from breachlake.operators import quality as Q
 from breachlake.operators import reports as R
+from breachlake.streaming.requests import ACCESS_CASES_SQL
 from helpers import duck, normalised
 
 CASES = [
@@ -51,6 +52,7 @@ CASES = [
     (jobs.request_matches_ignoring_case_and_accents, R.REQUEST_MATCH_CI_AI_SQL),
     (jobs.attacks_repeated, R.REPEATED_ATTACKS_SQL),
     (jobs.affected_user_groups, R.ANONYMOUS_RELEASE_SQL),
+    (jobs.access_request_cases, ACCESS_CASES_SQL),
 ]
 
 
