@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from breachlake import jobs
 from breachlake.errors import LoadRejected
+from breachlake.operators import quality as Q
 from breachlake.plans import load as P
 from breachlake.sources.flat import read_staged_flat
 from breachlake.storage.store import ModelStore
@@ -180,3 +181,12 @@ def test_only_the_kept_line_of_a_key_needs_a_notification_date(spark, scratch):
     first_without_date = [user(1, linea=2, fecha_notificacion_usuario=None), user(2, linea=3), user(1, linea=4)]
     with pytest.raises(LoadRejected, match="bridge_lenient"):
         P.lenient_load(_store(spark, scratch), flat_rows(spark, first_without_date))
+
+
+def test_row_gates_judge_each_value_once_and_report_lines(spark, scratch):
+    bad = {"fecha_registro_usuario": "2020-5-5"}
+    rows = flat_rows(spark, [user(1, **bad), user(1, tipo_dato_expuesto="Correo", **bad), user(2)])
+    assert Q.extract_profile(rows.select("fecha_notificacion_usuario")).columns == ["cast_fecha_notificacion_usuario"]
+    with pytest.raises(LoadRejected) as refused:
+        P.lenient_load(_store(spark, scratch), rows)
+    assert refused.value.gate == "cast_failures" and '"detalle":"2"' in str(refused.value)
