@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from breachlake import jobs
 from breachlake.errors import LoadRejected
+from breachlake.operators import pending
 from breachlake.operators import quality as Q
+from breachlake.operators.normalize import LINE_KEYS
 from breachlake.plans import load as P
 from breachlake.sources.flat import read_staged_flat
 from breachlake.storage.store import ModelStore
@@ -183,6 +185,20 @@ def test_only_the_kept_line_of_a_key_needs_a_notification_date(spark, scratch):
         P.lenient_load(_store(spark, scratch), flat_rows(spark, first_without_date))
 
 
+def test_lines_with_an_exposure_are_sorted_out_before_whole_lines_move(spark, monkeypatch):
+    rows = flat_rows(spark, [user(1), user(2), user(3, codigo_brecha=None)])
+    resolved = rows.where("codigo_brecha IS NOT NULL").select(*LINE_KEYS, (F.col("codigo_usuario") == "US-0000001").alias("_kept"))
+    monkeypatch.setattr(pending, "KEY_HASHES", 1)  # all lines share one hash
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        aside = pending.lines_set_aside(rows, resolved)
+        assert "BroadcastHashJoin" in aside._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.codigo_usuario, r.motivo) for r in aside.collect()) == [("US-0000002", "sin_entidad"), ("US-0000003", "sin_clave")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_row_gates_judge_each_value_once_and_report_lines(spark, scratch):
     bad = {"fecha_registro_usuario": "2020-5-5"}
     rows = flat_rows(spark, [user(1, **bad), user(1, tipo_dato_expuesto="Correo", **bad), user(2)])
