@@ -16,6 +16,7 @@ def test_quarantine_splits_the_extract(spark, data_dir):
     src = f"{data_dir}/sf0.001"
     faults = jobs.quarantined_lines(spark, src)
     lines = jobs.flat_extract(spark, src)
+    assert not any("limpia=" in file for file in faults.inputFiles())  # folders by kind would need a sort of whole lines
     folder = faults.inputFiles()[0].split("/juzgadas")[0]
     clean, aside = spark.read.parquet(f"{folder}/sabana.parquet"), spark.read.parquet(f"{folder}/apartadas.parquet")
     assert clean.columns == lines.columns and aside.count() == faults.select("archivo", "linea").distinct().count() > 0
