@@ -238,3 +238,8 @@ def test_searches_open_only_files_that_may_hold_the_values(spark, store):
     assert model.rows_between("usuario", "US-0000090", "US-0000090").count() == 1
     # A replaced table is searched itself.
     assert model.with_table("usuario", model.user.limit(0)).rows_between("usuario", "US-0000090", "US-0000090").isEmpty()
+
+
+def test_a_task_sorts_no_more_than_a_small_file_when_folders_are_stored_again(store, monkeypatch):
+    monkeypatch.setattr(store, "size", lambda folder: 60 << 20)
+    assert M._files(store, ["one", "two"]) == 4
