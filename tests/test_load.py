@@ -206,3 +206,13 @@ def test_row_gates_judge_each_value_once_and_report_lines(spark, scratch):
     with pytest.raises(LoadRejected) as refused:
         P.lenient_load(_store(spark, scratch), rows)
     assert refused.value.gate == "cast_failures" and '"detalle":"2"' in str(refused.value)
+
+
+def test_a_small_delivery_writes_few_files(spark, scratch):
+    store = _store(spark, scratch)
+    P.lenient_load(store, flat_rows(spark, [user(n) for n in range(1, 20)]))
+    outcome = P.append_delivery(store, flat_rows(spark, [user(n, archivo="lote_0002.csv") for n in range(20, 40)]))
+    assert outcome.model.user.count() == 39
+    for rows in (outcome.model.user, outcome.model.exposure):
+        # One file of each load.
+        assert len(rows.inputFiles()) == 2
