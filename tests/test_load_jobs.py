@@ -1,6 +1,7 @@
 """Registered load jobs on a small extract: strict jobs refuse it and say why, others publish."""
 
 from breachlake import jobs
+from breachlake.schema import EXPECTED_HEADER
 from breachlake.storage.store import ModelStore
 
 
@@ -39,3 +40,20 @@ def test_stream_notes_files_with_a_wrong_header(spark, scratch):
     append_batch(store, spark.read.text(folder).select("value", "_metadata"), 0)
     assert [n["reason"] for n in store.refusals()] == ["its first line is not the expected header"]
     assert store.current_version() is None
+
+
+def test_lines_of_a_streamed_file_stay_spread_over_tasks(spark, scratch, monkeypatch):
+    from breachlake.plans import load
+    from breachlake.streaming.delivery import append_batch
+
+    folder, delivered = f"{scratch}/spread-lines", []
+    spark.createDataFrame([(EXPECTED_HEADER,), ("a,b,c",)], "texto string").coalesce(1).write.text(folder)
+    monkeypatch.setattr(load, "append_delivery", lambda store, flat: delivered.append(flat._jdf.queryExecution().executedPlan().toString()))
+    # Spark then broadcasts nothing by size, as for a large file.
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        append_batch(ModelStore(spark, f"{scratch}/stores/spread-lines"), spark.read.text(folder).select("value", "_metadata"), 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(delivered) == 1 and "SortMergeJoin" not in delivered[0]
