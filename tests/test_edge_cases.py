@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from breachlake.operators import reports as R
-from breachlake.operators.normalize import build_in_memory, lenient_drop_report, resolve_exposures, exposure_groups
+from breachlake.operators.normalize import LINE_KEYS, build_in_memory, lenient_drop_report, resolve_exposures, exposure_groups
 from helpers import flat_rows, user
 
 AS_OF = "2026-09-22"
@@ -137,3 +137,10 @@ def rebuilt_columns():
     from breachlake.schema import FLAT_COLUMNS
 
     return FLAT_COLUMNS
+
+
+def test_exposure_lookups_carry_no_text_but_the_lines_keys(spark):
+    flat = flat_rows(spark, [user(1)])
+    model = build_in_memory(flat)
+    resolved = resolve_exposures(exposure_groups(flat), model.breach, model.user, model.data_type, model.organization)
+    assert {name for name, kind in resolved.dtypes if kind == "string"} == set(LINE_KEYS)
