@@ -1,6 +1,7 @@
 """Small hand-made extracts: report boundaries, label rules, lookups and lenient choices."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -144,3 +145,16 @@ def test_exposure_lookups_carry_no_text_but_the_lines_keys(spark):
     model = build_in_memory(flat)
     resolved = resolve_exposures(exposure_groups(flat), model.breach, model.user, model.data_type, model.organization)
     assert {name for name, kind in resolved.dtypes if kind == "string"} == set(LINE_KEYS)
+
+
+def test_lines_are_shuffled_once_to_be_grouped_and_to_meet_their_users(spark):
+    rows = [user(1), user(1, linea=9), user(2, nombre_organizacion="Otra Ltda."), user(3, nombre_organizacion="Sin Sector", sector_organizacion=None), user(4, codigo_brecha=None)]
+    flat = flat_rows(spark, rows)
+    model = build_in_memory(flat)
+    tables = (model.breach, model.user, model.data_type, model.organization)
+    by_name = resolve_exposures(exposure_groups(flat), *tables).drop("_own_breach")
+    by_id = resolve_exposures(exposure_groups(flat, model.organization), *tables)
+    assert sorted(by_id.select(by_name.columns).collect(), key=str) == sorted(by_name.collect(), key=str)
+    assert {r.nombre_organizacion for r in by_id.where("NOT _kept").collect()} >= {"Sin Sector"}
+    plan = by_id._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_COL") == 1 and not re.search(r"hashpartitioning\(codigo_brecha#\d+, codigo_usuario#", plan)
